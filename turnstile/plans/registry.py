@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
-from . import capacity
+from . import capacity, ticketing
 
 JOBS = {
     "active_sales": capacity.active_sales,
     "game_demand": capacity.game_demand,
     "demand_forecast": capacity.demand_forecast,
+    "expand_sections": ticketing.expand_sections,
+    "expand_seats": ticketing.expand_seats,
+    "insert_missing_seats": ticketing.insert_missing_seats,
+    "build_inventory": ticketing.build_inventory,
+    "seat_inventory_build": ticketing.seat_inventory_build,
+    "table_row_counts": ticketing.table_row_counts,
+    "seats_per_stadium": ticketing.seats_per_stadium,
+    "inventory_by_status": ticketing.inventory_by_status,
+    "recode_section_names": ticketing.recode_section_names,
+    "repair_garbled_sections": ticketing.repair_garbled_sections,
+    "column_violations": ticketing.column_violations,
+    "duplicate_keys": ticketing.duplicate_keys,
+    "orphan_references": ticketing.orphan_references,
+    "seat_status_violations": ticketing.seat_status_violations,
+    "cascade_delete_games": ticketing.cascade_delete_games,
+    "schema_check": ticketing.schema_check,
+    "venue_load": ticketing.venue_load,
 }

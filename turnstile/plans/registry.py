@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import capacity, ticketing
+from . import capacity, metrics, ticketing
 
 JOBS = {
     "active_sales": capacity.active_sales,
@@ -25,4 +25,18 @@ JOBS = {
     "cascade_delete_games": ticketing.cascade_delete_games,
     "schema_check": ticketing.schema_check,
     "venue_load": ticketing.venue_load,
+    "instant_values": metrics.instant_values,
+    "counter_rate": metrics.counter_rate,
+    "counter_increase": metrics.counter_increase,
+    "window_sum": metrics.window_sum,
+    "window_max": metrics.window_max,
+    "series_catalog": metrics.series_catalog,
+    "label_values": metrics.label_values,
+    "select_series": metrics.select_series,
+    "series_aggregate": metrics.series_aggregate,
+    "series_ratio": metrics.series_ratio,
+    "series_set_ops": metrics.series_set_ops,
+    "cumulative_quantiles": metrics.cumulative_quantiles,
+    "pod_service_map": metrics.pod_service_map,
+    "top_blocked": metrics.top_blocked,
 }

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import label
 from ..grid import MICROS, Grid
+from ..session import checkpoint_root
 from . import series as S
 from .vectors import histogram_quantiles, le_value
 
@@ -43,6 +44,30 @@ class Evaluator:
     grid: Grid
     lookback_s: int = 300
     _cache: dict = field(default_factory=dict)
+    # When set, every instant (range) measure is cut from one shared stage over these metrics,
+    # so the samples are read and shuffled once per job.
+    instant_set: tuple[str, ...] | None = None
+    range_set: tuple[str, ...] | None = None
+
+    def share(self, measures: Sequence[Measure]) -> "Evaluator":
+        self.instant_set = tuple(sorted({m.metric for m in measures if m.kind == "instant"}))
+        self.range_set = tuple(sorted({m.metric for m in measures if m.kind != "instant"}))
+        return self
+
+    def materialize(self) -> "Evaluator":
+        """Compute the shared instant vector and bucket statistics once and store them in the
+        checkpoint folder. Both hold at most one row per series and minute, far less than the
+        raw samples, and every measure of the job is then cut from the stored copies."""
+        sc = self.samples.sparkSession.sparkContext
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(checkpoint_root(self.samples.sparkSession))
+        if self.instant_set:
+            key = ("instant", tuple(sorted(set(self.instant_set))))
+            self._cache[key] = self.instant(self.instant_set).checkpoint(eager=True)
+        if self.range_set:
+            key = ("stats", tuple(sorted(set(self.range_set))))
+            self._cache[key] = self.stats(self.range_set).checkpoint(eager=True)
+        return self
 
     def _parsed(self, metrics: Sequence[str]) -> DataFrame:
         return S.parse_samples(S.metric_filter(self.samples, sorted(set(metrics))))
@@ -69,9 +94,10 @@ class Evaluator:
     def vector(self, m: Measure, range_metrics: Sequence[str]) -> DataFrame:
         """Rows ``metric, skey, labels, k, eval_ts, value`` of one measure."""
         if m.kind == "instant":
-            base = self.instant([m.metric])
+            base = self.instant(self.instant_set if m.metric in (self.instant_set or ()) else [m.metric])
         else:
-            st = self.window(range_metrics, m.window_s).filter(F.col("metric") == m.metric)
+            pool = self.range_set if m.metric in (self.range_set or ()) else range_metrics
+            st = self.window(pool, m.window_s).filter(F.col("metric") == m.metric)
             if m.kind in ("rate", "increase"):
                 inc = S.extrapolated_increase(m.window_s * MICROS)
                 val = inc / F.lit(float(m.window_s)) if m.kind == "rate" else inc
@@ -101,6 +127,8 @@ def panel(ev: Evaluator, measures: Sequence[Measure], group: GroupBy) -> DataFra
     """One row per group and instant where at least one measure has a series; each measure
     is ``op`` over its series (NULL when it has none)."""
     range_metrics = sorted({m.metric for m in measures if m.kind != "instant"})
+    if ev.instant_set is None:
+        ev.instant_set = tuple(sorted({m.metric for m in measures if m.kind == "instant"}))
     parts = []
     for m in measures:
         v = ev.vector(m, range_metrics)

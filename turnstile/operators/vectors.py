@@ -45,7 +45,7 @@ def aggregate(vector: DataFrame, op: str, by: Sequence[str] = (), value: str = "
 
 def le_value(labels: Column) -> Column:
     """Bucket bound ``le`` as a number (``+Inf`` is infinite, ``1`` equals ``1.0``)."""
-    return F.try_cast(F.try_element_at(labels, F.lit("le")), "double")
+    return F.try_element_at(labels, F.lit("le")).try_cast("double")
 
 
 QUANTILE_SQL = """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import capacity, metrics, ticketing
+from . import capacity, metrics, reports, rules, ticketing
 
 JOBS = {
     "active_sales": capacity.active_sales,
@@ -39,4 +39,55 @@ JOBS = {
     "cumulative_quantiles": metrics.cumulative_quantiles,
     "pod_service_map": metrics.pod_service_map,
     "top_blocked": metrics.top_blocked,
+    "request_rate": reports.request_rate,
+    "mean_latency": reports.mean_latency,
+    "latency_quantiles": reports.latency_quantiles,
+    "http_error_pct": reports.http_error_pct,
+    "heap_usage": reports.heap_usage,
+    "gc_activity": reports.gc_activity,
+    "live_threads": reports.live_threads,
+    "pod_usage": reports.pod_usage,
+    "replica_status": reports.replica_status,
+    "node_capacity": reports.node_capacity,
+    "cpu_utilization": reports.cpu_utilization,
+    "memory_utilization": reports.memory_utilization,
+    "service_cpu_utilization": reports.service_cpu_utilization,
+    "ready_pods": reports.ready_pods,
+    "database_health": reports.database_health,
+    "cache_health": reports.cache_health,
+    "queue_health": reports.queue_health,
+    "waiting_room_pressure": reports.waiting_room_pressure,
+    "admission_rate": reports.admission_rate,
+    "waiting_users": reports.waiting_users,
+    "pool_utilization": reports.pool_utilization,
+    "pool_contention": reports.pool_contention,
+    "edge_health": reports.edge_health,
+    "seat_lock_outcomes": reports.seat_lock_outcomes,
+    "booking_flow": reports.booking_flow,
+    "endpoint_latency": reports.endpoint_latency,
+    "firewall_totals": reports.firewall_totals,
+    "firewall_peaks": reports.firewall_peaks,
+    "firewall_rates": reports.firewall_rates,
+    "service_scorecard": reports.service_scorecard,
+    "rds_high_cpu": rules.rds_high_cpu,
+    "rds_high_connections": rules.rds_high_connections,
+    "rds_high_latency": rules.rds_high_latency,
+    "waf_high_block_rate": rules.waf_high_block_rate,
+    "elasticache_high_cpu": rules.elasticache_high_cpu,
+    "elasticache_high_connections": rules.elasticache_high_connections,
+    "sqs_queue_backlog": rules.sqs_queue_backlog,
+    "alb_high_5xx_rate": rules.alb_high_5xx_rate,
+    "alb_high_latency": rules.alb_high_latency,
+    "alb_unhealthy_host": rules.alb_unhealthy_host,
+    "cloudfront_high_5xx_rate": rules.cloudfront_high_5xx_rate,
+    "pod_oom_killed": rules.pod_oom_killed,
+    "pod_crash_loop": rules.pod_crash_loop,
+    "pod_image_pull_failure": rules.pod_image_pull_failure,
+    "deployment_replicas_unavailable": rules.deployment_replicas_unavailable,
+    "pod_pending_too_long": rules.pod_pending_too_long,
+    "alert_history": rules.alert_history,
+    "alert_routes": rules.alert_routes,
+    "alert_digest": rules.alert_digest,
+    "alert_annotations": rules.alert_annotations,
+    "hold_states": rules.hold_states_demo,
 }

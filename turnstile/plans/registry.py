@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import capacity, metrics, reports, rules, ticketing
+from . import capacity, metrics, reports, rules, ticketing, triage
 
 JOBS = {
     "active_sales": capacity.active_sales,
@@ -90,4 +90,17 @@ JOBS = {
     "alert_digest": rules.alert_digest,
     "alert_annotations": rules.alert_annotations,
     "hold_states": rules.hold_states_demo,
+    "parse_alerts": triage.parse_alerts,
+    "actionable_alerts": triage.actionable_alerts,
+    "first_per_poll": triage.first_per_poll,
+    "suppress_repeats": triage.suppress_repeats,
+    "attribute_service": triage.attribute_service,
+    "analysis_requests": triage.analysis_requests,
+    "split_analysis": triage.split_analysis,
+    "prioritize_incidents": triage.prioritize_incidents,
+    "ticket_payloads": triage.ticket_payloads,
+    "chat_payloads": triage.chat_payloads,
+    "alert_triage": triage.alert_triage,
+    "cooldown_ledger": triage.cooldown_ledger,
+    "incident_outbox": triage.incident_outbox,
 }

@@ -55,12 +55,50 @@ def rows_of_spark(df, columns: list[str]):
     return [tuple(norm(x) for x in r) for r in df.select(*columns).collect()]
 
 
+def _close(a, b, rel: float = 1e-6) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= rel * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        return all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def _shape(row):
+    """The row with floats blanked, for pairing rows that differ only in rounding."""
+    if isinstance(row, float):
+        return 0.0
+    if isinstance(row, tuple):
+        return tuple(_shape(x) for x in row)
+    return row
+
+
+def _pair_close(missing: Counter, extra: Counter) -> tuple[Counter, Counter]:
+    by_shape: dict = {}
+    for row, n in extra.items():
+        by_shape.setdefault(_shape(row), []).extend([row] * n)
+    left = Counter()
+    for row, n in missing.items():
+        pool = by_shape.get(_shape(row), [])
+        for _ in range(n):
+            hit = next((i for i, cand in enumerate(pool) if _close(row, cand)), None)
+            if hit is None:
+                left[row] += 1
+            else:
+                pool.pop(hit)
+    rest = Counter()
+    for rows in by_shape.values():
+        rest.update(rows)
+    return left, rest
+
+
 def assert_same(spark_df, con, sql: str, columns: list[str] | None = None, show: int = 5):
     columns = columns or spark_df.columns
     got = Counter(rows_of_spark(spark_df, columns))
     want = Counter(rows_of_duck(con, sql, columns))
     missing = want - got
     extra = got - want
+    if missing and extra:
+        missing, extra = _pair_close(missing, extra)
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra;\n"
         f"missing e.g. {list(missing)[:show]}\nextra e.g. {list(extra)[:show]}")

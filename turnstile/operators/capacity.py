@@ -67,6 +67,13 @@ class Ticks:
         self.step_us = step_us
         self.count = max(0, -(-(self.end_us - self.start_us) // step_us))
 
+    @classmethod
+    def from_micros(cls, start_us: int, end_us: int, step_us: int = QUARTER_US) -> "Ticks":
+        t = cls.__new__(cls)
+        t.start_us, t.end_us, t.step_us = start_us, end_us, step_us
+        t.count = max(0, -(-(end_us - start_us) // step_us))
+        return t
+
     def tick(self, k: Column) -> Column:
         return micros_to_wall(F.lit(self.start_us) + k * F.lit(self.step_us))
 

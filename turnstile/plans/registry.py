@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import capacity, metrics, reports, rules, ticketing, triage
+from . import capacity, ingest, metrics, reports, rules, ticketing, triage
 
 JOBS = {
     "active_sales": capacity.active_sales,
@@ -103,4 +103,9 @@ JOBS = {
     "alert_triage": triage.alert_triage,
     "cooldown_ledger": triage.cooldown_ledger,
     "incident_outbox": triage.incident_outbox,
+    "queue_replicas": capacity.queue_replicas,
+    "cpu_replicas": capacity.cpu_replicas,
+    "capacity_plan": capacity.capacity_plan,
+    "forecast_vs_replicas": capacity.forecast_vs_replicas,
+    "cloud_rollup": ingest.cloud_rollup,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import capacity, ingest, metrics, reports, rules, ticketing, triage
+from . import capacity, ingest, metrics, reports, rules, streams, ticketing, triage
 
 JOBS = {
     "active_sales": capacity.active_sales,
@@ -108,4 +108,9 @@ JOBS = {
     "capacity_plan": capacity.capacity_plan,
     "forecast_vs_replicas": capacity.forecast_vs_replicas,
     "cloud_rollup": ingest.cloud_rollup,
+    "stream_rollup": streams.stream_rollup,
+    "stream_waf_blocked": streams.stream_waf_blocked,
+    "stream_booking_rate": streams.stream_booking_rate,
+    "stream_alert_transitions": streams.stream_alert_transitions,
+    "stream_triage": streams.stream_triage,
 }

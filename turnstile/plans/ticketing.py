@@ -239,3 +239,41 @@ def venue_load(spark: SparkSession, data_dir: str) -> DataFrame:
     counts2 = {n: t.read().count() for n, t in second.items()}
     rows = [(n, counts1[n], counts2[n]) for n in VENUE_KEYS]
     return spark.createDataFrame(rows, "table_name string, loaded_rows bigint, rows_after_reload bigint")
+
+
+GAME_UPDATE_COLUMNS = ["home_team_name", "away_team_name", "stadium_id", "game_start_time",
+                       "ticket_open_time", "status"]
+
+
+def merge_games(games: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge a batch of game records into the games table by ``game_id`` (listed columns
+    overwritten, NULLs included; ``created_at`` kept) and write the result as a new snapshot.
+    A batch holding a key twice is rejected."""
+    merged = loads.upsert(games, batch.select(*games.columns), ["game_id"], GAME_UPDATE_COLUMNS,
+                          keep_cols=["created_at"])
+    return write_snapshot(merged, "games")
+
+
+def renumber_orders(existing: DataFrame, new: DataFrame, floor: int = 0) -> DataFrame:
+    """New order rows numbered densely after the existing high-water mark, ordered by
+    ``created_at``, ``user_id`` and the row's previous id: ``old_order_id, new_id``."""
+    start = loads.high_water_mark(existing, "order_id", floor)
+    rows = new.select(F.col("order_id").alias("old_order_id"), "created_at", "user_id")
+    out = loads.assign_ids(rows, start, ["created_at", "user_id", "old_order_id"], id_col="new_id")
+    return out.select("old_order_id", "new_id")
+
+
+ORDER_DEFAULTS = {"status": F.lit("ORDERED"), "total_price": F.lit(0)}
+
+
+def complete_orders(partial: DataFrame, complete: DataFrame) -> DataFrame:
+    """Orders with the column defaults applied to rows that omit status and total price;
+    explicit NULLs of complete rows stay NULL."""
+    schema = TICKETING["ticket_orders"].schema
+    filled = loads.apply_defaults(partial, schema, ORDER_DEFAULTS)
+    return filled.unionByName(loads.apply_defaults(complete, schema, {}))
+
+
+def account_roster(users: DataFrame) -> DataFrame:
+    """Email, role and status of every account in id order."""
+    return users.orderBy("user_id").select("user_id", "email", "role", "status")

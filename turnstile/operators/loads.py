@@ -112,15 +112,17 @@ def assign_ids(new: DataFrame, start_after: int, order: Sequence[Column | str],
                   .drop("_pid", "_mid"))
 
 
-def apply_defaults(df: DataFrame, schema: T.StructType, defaults: dict[str, Column]) -> DataFrame:
-    """Add the schema's columns that ``df`` omits: the listed default, else NULL. Columns that
-    are present keep their values, explicit NULLs included."""
+def apply_defaults(df: DataFrame, schema: T.StructType, defaults: dict) -> DataFrame:
+    """Add the schema's columns that ``df`` omits: the listed default (a Column or a literal),
+    else NULL. Columns that are present keep their values, explicit NULLs included."""
     cols = []
     for f in schema.fields:
         if f.name in df.columns:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         elif f.name in defaults:
-            cols.append(defaults[f.name].cast(f.dataType).alias(f.name))
+            value = defaults[f.name]
+            value = value if isinstance(value, Column) else F.lit(value)
+            cols.append(value.cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)

@@ -108,6 +108,7 @@ JOBS = {
     "capacity_plan": capacity.capacity_plan,
     "forecast_vs_replicas": capacity.forecast_vs_replicas,
     "cloud_rollup": ingest.cloud_rollup,
+    "dashboard_refresh": reports.dashboard_refresh,
     "stream_rollup": streams.stream_rollup,
     "stream_waf_blocked": streams.stream_waf_blocked,
     "stream_booking_rate": streams.stream_booking_rate,

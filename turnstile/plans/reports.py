@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import band, full_match, label, lookup, safe_div
 from ..operators.panels import Evaluator, Measure, by_labels, panel, quantile_panel
+from ..session import scratch_path
 from .common import sample_grid, samples
 from .metrics import POD_SERVICE_CAPTURE, SIX_SERVICE_POD, SIX_SERVICES, pod_service
 
@@ -410,3 +411,54 @@ def service_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     p = p.filter(F.col("rps").isNotNull())
     return p.select("eval_ts", "application", "rps", pct("err", "rps").alias("error_pct"),
                     safe_div(F.col("sum"), F.col("rps")).alias("mean_seconds"), "heap_used")
+
+
+# Every panel a dashboard refresh recomputes, by panel name.
+PANELS = {
+    "request_rate": request_rate, "mean_latency": mean_latency,
+    "latency_quantiles": latency_quantiles, "http_error_pct": http_error_pct,
+    "heap_usage": heap_usage, "gc_activity": gc_activity, "live_threads": live_threads,
+    "pod_usage": pod_usage, "replica_status": replica_status, "node_capacity": node_capacity,
+    "cpu_utilization": cpu_utilization, "memory_utilization": memory_utilization,
+    "service_cpu_utilization": service_cpu_utilization, "ready_pods": ready_pods,
+    "database_health": database_health, "cache_health": cache_health,
+    "queue_health": queue_health, "waiting_room_pressure": waiting_room_pressure,
+    "admission_rate": admission_rate, "waiting_users": waiting_users,
+    "pool_utilization": pool_utilization, "pool_contention": pool_contention,
+    "edge_health": edge_health, "seat_lock_outcomes": seat_lock_outcomes,
+    "booking_flow": booking_flow, "endpoint_latency": endpoint_latency,
+    "firewall_totals": firewall_totals, "firewall_peaks": firewall_peaks,
+    "firewall_rates": firewall_rates, "service_scorecard": service_scorecard,
+}
+
+
+def panel_points(name: str, df: DataFrame) -> DataFrame:
+    """A panel frame in long form: ``panel, eval_ts, series, field, value``. Text columns
+    become the series labels; every numeric column becomes one field of the series."""
+    numeric = {"double", "float", "bigint", "int", "smallint", "tinyint", "boolean"}
+    dims = [c for c, t in df.dtypes if c != "eval_ts" and not (t in numeric or t.startswith("decimal"))]
+    values = [c for c, t in df.dtypes if c != "eval_ts" and c not in dims]
+    series = (F.map_from_arrays(F.array(*[F.lit(c) for c in dims]),
+                                F.array(*[F.col(c).cast("string") for c in dims]))
+              if dims else F.create_map().cast("map<string,string>"))
+    wide = df.select("eval_ts", series.alias("series"),
+                     *[F.col(c).cast("double").alias(c) for c in values])
+    long = wide.unpivot(["eval_ts", "series"], values, "field", "value")
+    return long.select(F.lit(name).alias("panel"), "eval_ts", "series", "field", "value")
+
+
+def refresh_dashboards(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Recompute every panel over the whole sample history into one new table under ``root``
+    (partitioned by panel), and return that table. Each call writes a fresh table, so a
+    dashboard reads one consistent refresh while the next one is built."""
+    parts = [panel_points(name, job(spark, data_dir)) for name, job in PANELS.items()]
+    points = parts[0]
+    for p in parts[1:]:
+        points = points.unionByName(p)
+    points.write.partitionBy("panel").mode("errorifexists").parquet(root)
+    return spark.read.parquet(root)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One refresh of every dashboard panel, written below the checkpoint root."""
+    return refresh_dashboards(spark, data_dir, scratch_path(spark, "dashboard-refresh"))

@@ -263,7 +263,8 @@ def renumber_orders(existing: DataFrame, new: DataFrame, floor: int = 0) -> Data
     return out.select("old_order_id", "new_id")
 
 
-ORDER_DEFAULTS = {"status": F.lit("ORDERED"), "total_price": F.lit(0)}
+# Values the orders table supplies for columns a writer leaves out.
+ORDER_DEFAULTS = {"status": "ORDERED", "total_price": 0}
 
 
 def complete_orders(partial: DataFrame, complete: DataFrame) -> DataFrame:

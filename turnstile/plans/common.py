@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..grid import Grid, grid_of
 from ..operators.series import metric_filter, parse_samples
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,12 +14,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "samples")
+    """The sample history, spread over every core when its files split narrowly."""
+    return spread(table(spark, data_dir, "samples"))
 
 
 def sample_grid(spark: SparkSession, data_dir: str) -> Grid:
     """The 60 s grid over the whole sample history (minute floor of the first and last ts)."""
-    return grid_of(samples(spark, data_dir))
+    return grid_of(table(spark, data_dir, "samples"))
 
 
 def parsed(spark: SparkSession, data_dir: str, metrics) -> DataFrame:

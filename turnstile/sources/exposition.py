@@ -7,24 +7,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LINE = r"^([a-zA-Z_:][a-zA-Z0-9_:]*)(\{(.*)\})?[ \t]+(\S+)([ \t]+(-?[0-9]+))?[ \t]*$"
-PAIR = r'([a-zA-Z_][a-zA-Z0-9_]*)="((?:[^"\\]|\\.)*)"'
-LABEL_BODY = r'^(' + PAIR + r'(,' + PAIR + r')*,?)?$'
+# A label pair; the quoted value is written as an unrolled loop with possessive quantifiers
+# (runs of plain characters, then escape and run), which the JVM regex engine matches without
+# backtracking or deep recursion on long values.
+PAIR = r'([a-zA-Z_][a-zA-Z0-9_]*)="([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+LABEL_BODY = r'^(?:' + PAIR + r'(?:,' + PAIR + r')*+,?)?$'
 
 
 def _unescape(v: Column) -> Column:
+    """Undo the exposition escapes; values without a backslash are returned untouched."""
     marker = "\u0000"
-    v = F.regexp_replace(v, r"\\\\", marker)
-    v = F.regexp_replace(v, r'\\"', '"')
-    v = F.regexp_replace(v, r"\\n", "\n")
-    return F.regexp_replace(v, marker, "\\\\")
+    u = F.regexp_replace(v, r"\\\\", marker)
+    u = F.regexp_replace(u, r'\\"', '"')
+    u = F.regexp_replace(u, r"\\n", "\n")
+    u = F.regexp_replace(u, marker, "\\\\")
+    return F.when(F.instr(v, "\\") > 0, u).otherwise(v)
 
 
-def parse_lines(lines: DataFrame, line_col: str = "line", scrape_ts_col: str = "scrape_ts") -> tuple[DataFrame, DataFrame]:
-    """Split exposition lines into ``(samples, rejects)``.
-
-    Samples have ``metric, labels`` (JSON object text, keys sorted, as stored in the samples
-    table), ``ts`` (the line's timestamp, else the scrape time) and ``value``. Comment and
-    blank lines are skipped. Rejects keep the line with a ``reason``."""
+def classify_lines(lines: DataFrame, line_col: str = "line",
+                   scrape_ts_col: str = "scrape_ts") -> DataFrame:
+    """Every non-blank, non-comment line with its parse: the input columns plus ``reason``
+    (NULL for a good line) and, for good lines, ``metric, labels`` (JSON object text, keys
+    sorted, as stored in the samples table), ``ts`` (the line's timestamp, else the scrape
+    time) and ``value``."""
     raw = F.col(line_col)
     body = lines.filter(F.trim(raw) != "").filter(~F.trim(raw).startswith("#"))
     m = body.select(
@@ -32,31 +37,59 @@ def parse_lines(lines: DataFrame, line_col: str = "line", scrape_ts_col: str = "
         F.regexp_extract(raw, LINE, 1).alias("_name"),
         F.regexp_extract(raw, LINE, 3).alias("_labels"),
         F.regexp_extract(raw, LINE, 4).alias("_value"),
-        F.regexp_extract(raw, LINE, 6).alias("_ts"),
-        raw.rlike(LINE).alias("_shape"))
+        F.regexp_extract(raw, LINE, 6).alias("_ts"))
     value = F.col("_value").try_cast("double")
-    labels_ok = F.col("_labels").rlike(LABEL_BODY)
-    reason = (F.when(~F.col("_shape"), F.lit("malformed line"))
-               .when(~labels_ok, F.lit("malformed labels"))
+    reason = (F.when(F.col("_name") == "", F.lit("malformed line"))
+               .when(~F.col("_labels").rlike(LABEL_BODY), F.lit("malformed labels"))
                .when(value.isNull(), F.lit("bad value")))
     checked = m.withColumn("reason", reason)
-    rejects = checked.filter(F.col("reason").isNotNull()).select(*lines.columns, "reason")
-    good = checked.filter(F.col("reason").isNull())
+    ok = F.col("reason").isNull()
     keys = F.regexp_extract_all(F.col("_labels"), F.lit(PAIR), 1)
     vals = F.transform(F.regexp_extract_all(F.col("_labels"), F.lit(PAIR), 2), _unescape)
     lm = F.map_from_arrays(keys, vals)
     labels = F.to_json(F.map_from_entries(F.array_sort(F.map_entries(lm))))
     ts = F.when(F.col("_ts") != "", F.timestamp_millis(F.col("_ts").cast("long"))).otherwise(F.col(scrape_ts_col))
-    samples = good.select(F.col("_name").alias("metric"), labels.alias("labels"), ts.alias("ts"),
-                          value.alias("value"))
+    return checked.select(*lines.columns, "reason",
+                          F.when(ok, F.col("_name")).alias("metric"),
+                          F.when(ok, labels).alias("labels"),
+                          F.when(ok, ts).alias("ts"),
+                          F.when(ok, value).alias("value"))
+
+
+SAMPLE_COLUMNS = ["metric", "labels", "ts", "value"]
+
+
+def parse_lines(lines: DataFrame, line_col: str = "line", scrape_ts_col: str = "scrape_ts") -> tuple[DataFrame, DataFrame]:
+    """Split exposition lines into ``(samples, rejects)``: samples as in
+    :func:`classify_lines`; rejects keep the line's columns with a ``reason``. Both frames
+    recompute the parse; :func:`ingest_lines` parses once."""
+    checked = classify_lines(lines, line_col, scrape_ts_col)
+    samples = checked.filter(F.col("reason").isNull()).select(*SAMPLE_COLUMNS)
+    rejects = checked.filter(F.col("reason").isNotNull()).select(*lines.columns, "reason")
+    return samples, rejects
+
+
+def ingest_lines(lines: DataFrame, root: str, line_col: str = "line",
+                 scrape_ts_col: str = "scrape_ts") -> tuple[DataFrame, DataFrame]:
+    """Parse the lines once and write samples and rejects together below ``root`` (one
+    partition folder per ``kind``), then return ``(samples, rejects)`` read back from it."""
+    checked = classify_lines(lines, line_col, scrape_ts_col)
+    kind = F.when(F.col("reason").isNull(), F.lit("sample")).otherwise(F.lit("reject"))
+    checked.withColumn("kind", kind).write.partitionBy("kind").mode("errorifexists").parquet(root)
+    stored = lines.sparkSession.read.parquet(root)
+    samples = stored.filter(F.col("kind") == "sample").select(*SAMPLE_COLUMNS)
+    rejects = stored.filter(F.col("kind") == "reject").select(*lines.columns, "reason")
     return samples, rejects
 
 
 def render_line(metric: Column, labels_json: Column, value: Column, ts: Column) -> Column:
     """Exposition text of a stored sample (inverse of :func:`parse_lines` for clean rows)."""
     lm = F.from_json(labels_json, "map<string,string>")
-    esc = lambda v: F.regexp_replace(F.regexp_replace(F.regexp_replace(v, r"\\", r"\\\\"), '"', r'\\"'),
-                                     "\n", r"\\n")
+
+    def esc(v: Column) -> Column:
+        e = F.regexp_replace(F.regexp_replace(F.regexp_replace(v, r"\\", r"\\\\"), '"', r'\\"'), "\n", r"\\n")
+        return F.when(v.rlike('[\\\\"\n]'), e).otherwise(v)
+
     pairs = F.transform(F.map_entries(lm), lambda e: F.concat(e["key"], F.lit('="'), esc(e["value"]), F.lit('"')))
     text_value = F.when(F.isnan(value), F.lit("NaN")).otherwise(value.cast("string"))
     return F.concat(metric, F.lit("{"), F.array_join(pairs, ","), F.lit("} "), text_value, F.lit(" "),

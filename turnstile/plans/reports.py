@@ -447,11 +447,12 @@ def panel_points(name: str, df: DataFrame) -> DataFrame:
     return long.select(F.lit(name).alias("panel"), "eval_ts", "series", "field", "value")
 
 
-def refresh_dashboards(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Recompute every panel over the whole sample history into one new table under ``root``
-    (partitioned by panel), and return that table. Each call writes a fresh table, so a
-    dashboard reads one consistent refresh while the next one is built."""
-    parts = [panel_points(name, job(spark, data_dir)) for name, job in PANELS.items()]
+def refresh_dashboards(spark: SparkSession, data_dir: str, root: str,
+                       panels: dict | None = None) -> DataFrame:
+    """Recompute every panel (or the given ones) over the whole sample history into one new
+    table under ``root`` (partitioned by panel), and return that table. Each call writes a
+    fresh table, so a dashboard reads one consistent refresh while the next one is built."""
+    parts = [panel_points(name, job(spark, data_dir)) for name, job in (panels or PANELS).items()]
     points = parts[0]
     for p in parts[1:]:
         points = points.unionByName(p)

@@ -1,4 +1,5 @@
-"""Each job against its independently written SQL twin, on the sf0.01 tables."""
+"""Each job against its independently written SQL twin, on the sf0.01 tables and on the odd
+rows."""
 
 import pytest
 
@@ -17,3 +18,14 @@ def con(sf001):
 def test_job_matches_sql(spark, sf001, con, name):
     job = JOBS[name]
     assert_same(job(spark, sf001), con, oracles.load(name))
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd):
+    return duck(odd)
+
+
+@pytest.mark.parametrize("name", oracles.available())
+def test_job_matches_sql_on_odd_rows(spark, odd, odd_con, name):
+    """The same comparison on a small copy of the tables with nulls, repeated rows and keys."""
+    assert_same(JOBS[name](spark, odd), odd_con, oracles.load(name))

@@ -6,7 +6,7 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import label
@@ -106,12 +106,25 @@ def suppress_repeats(alerts: DataFrame, cooldown_s: int = COOLDOWN_S) -> DataFra
     position, an alert is accepted unless an earlier accepted alert of its key lies less than
     ``cooldown`` before it. Suppressed alerts do not extend the cooldown.
 
-    The rule is a sequential fold per key, so each key's timestamps (only those, no payload)
-    are folded in one pandas batch and the accepted keys are joined back."""
+    The rule is a sequential fold per key, but it restarts exactly wherever a key is quiet for
+    a whole cooldown: an alert whose previous alert of the same key (accepted or not) lies at
+    least ``cooldown`` earlier is always accepted. So each key's distinct poll times are cut
+    into such sessions with a window, and only the timestamps of one session (no payload) are
+    folded in one pandas batch; the accepted rows are joined back."""
     if cooldown_s != COOLDOWN_S:
         raise ValueError("cooldown is fixed at 1800 s")
+    limit = cooldown_s * 1_000_000
     slim = alerts.select("cache_key", "poll_id", "pos", F.unix_micros("poll_ts").alias("poll_ts_us"))
-    accepted = slim.groupBy("cache_key").applyInPandas(
+    times = slim.select("cache_key", "poll_ts_us").distinct()
+    w = Window.partitionBy("cache_key").orderBy("poll_ts_us")
+    prev = F.lag("poll_ts_us").over(w)
+    start = F.when(prev.isNull() | (F.col("poll_ts_us") - prev >= F.lit(limit)), F.col("poll_ts_us"))
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sessions = (times.withColumn("_start", start)
+                     .withColumn("session", F.max("_start").over(upto))
+                     .drop("_start"))
+    tagged = slim.join(sessions, ["cache_key", "poll_ts_us"])
+    accepted = tagged.groupBy("cache_key", "session").applyInPandas(
         _cooldown_fold, "cache_key string, poll_id long, pos int")
     return alerts.join(accepted, ["cache_key", "poll_id", "pos"], "left_semi")
 

@@ -95,10 +95,13 @@ def histogram_quantiles(buckets: DataFrame, keys: Sequence[str], qs: dict[str, f
                                for name, q in qs.items()])
 
 
-def hold_states(cond: DataFrame, grid: Grid, hold_us: int, keys: Sequence[str] = ("skey",)) -> DataFrame:
+def hold_states(cond: DataFrame, grid: Grid, hold_us: int | Column,
+                keys: Sequence[str] = ("skey",)) -> DataFrame:
     """Pending and firing states from rows where a condition holds (one per series and grid
     index ``k``). The run start is the earliest instant from which the condition held at every
-    grid instant; ``firing`` once the run has lasted ``hold``. A single miss resets the run."""
+    grid instant; ``firing`` once the run has lasted ``hold`` (microseconds, or a column of
+    them when several rules with their own hold times are evaluated in one pass). A single
+    miss resets the run."""
     keys = list(keys)
     w = Window.partitionBy(*keys).orderBy("k")
     runs = cond.withColumn("_island", F.col("k") - F.row_number().over(w))

@@ -246,14 +246,17 @@ def shared_evaluator(spark: SparkSession, data_dir: str) -> Evaluator:
 
 
 def all_states(ev: Evaluator, rules=RULES) -> DataFrame:
-    """States of every rule with its alert name and severity."""
-    out = None
-    for r in rules:
-        s = rule_states(ev, r).select(F.lit(r.alertname).alias("alertname"),
-                                      F.lit(r.severity).alias("severity"), "skey", "labels", "k",
-                                      "eval_ts", "value", "state")
-        out = s if out is None else out.unionByName(s)
-    return out
+    """States of every rule with its alert name and severity. The condition rows of all rules
+    are stacked first and their runs found in one window pass keyed by rule and series."""
+    conds = None
+    for i, r in enumerate(rules):
+        c = r.condition(ev).select(F.lit(i).alias("_rule"), F.lit(r.alertname).alias("alertname"),
+                                   F.lit(r.severity).alias("severity"),
+                                   F.lit(r.hold_s * MICROS).alias("_hold"),
+                                   "skey", "labels", "k", "eval_ts", "value")
+        conds = c if conds is None else conds.unionByName(c)
+    states = hold_states(conds, ev.grid, F.col("_hold"), keys=("_rule", "skey"))
+    return states.select("alertname", "severity", "skey", "labels", "k", "eval_ts", "value", "state")
 
 
 def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,3 +159,42 @@ def label_replace(labels: Column, dst: str, src: str, regex: str, replacement: s
     return F.when(v.rlike(anchored),
                   F.map_concat(F.map_filter(labels, lambda key, _: key != dst),
                                F.create_map(F.lit(dst), new))).otherwise(labels)
+
+
+_COMPARE = {">": lambda a, b: a > b, ">=": lambda a, b: a >= b, "<": lambda a, b: a < b,
+            "<=": lambda a, b: a <= b, "==": lambda a, b: a == b, "!=": lambda a, b: a != b}
+
+
+def _compare_cond(op: str, a: Column, b: Column) -> Column:
+    """A comparison that is false when either side is NaN, as in the query language (Spark
+    orders NaN above every number)."""
+    if op not in _COMPARE:
+        raise ValueError(op)
+    return ~F.isnan(a) & ~F.isnan(b) & _COMPARE[op](a, b)
+
+
+def scale(vector: DataFrame, factor: float, value: str = "value") -> DataFrame:
+    """Multiply every sample by a constant (percent, per-minute, milliseconds)."""
+    return vector.withColumn(value, F.col(value) * F.lit(factor))
+
+
+def compare(vector: DataFrame, op: str, bound: float, value: str = "value") -> DataFrame:
+    """Keep the samples for which ``value op bound`` holds."""
+    return vector.filter(_compare_cond(op, F.col(value), F.lit(float(bound))))
+
+
+def compare_series(left: DataFrame, op: str, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left samples for which ``left op right`` holds against some right sample with equal
+    ``on`` labels at the same instant; value and labels stay those of the left side."""
+    r = right.select(on_key(F.col("labels"), on).alias("_on"), F.col("k").alias("_rk"),
+                     F.col("value").alias("_rv"))
+    left = left.withColumn("_on", on_key(F.col("labels"), on))
+    cond = (left["_on"] == r["_on"]) & (left["k"] == r["_rk"]) & _compare_cond(op, left["value"], r["_rv"])
+    return left.join(r, cond, "left_semi").drop("_on")
+
+
+def summarize(vector: DataFrame, keys: Sequence[str] = ("skey",), value: str = "value") -> DataFrame:
+    """Per series over the whole range: the last non-null value (by instant) and the maximum."""
+    keys = list(keys)
+    present = vector.filter(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
+    return present.groupBy(*keys).agg(F.max_by(value, "k").alias("last"), F.max(value).alias("peak"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import full_match, label, safe_div
 from ..grid import MICROS
 from ..operators.panels import Evaluator, Measure, panel
-from ..operators.vectors import hold_states, on_key
+from ..operators.vectors import compare, compare_series, hold_states, on_key
 from .common import sample_grid, samples
 
 EXCLUDED_NAMESPACES = "kube-system|argocd"
@@ -45,13 +45,13 @@ def _not_excluded(labels: Column) -> Column:
 
 def above(metric: str, bound: float, kind: str = "instant", window_s: int = 300, where=None):
     def cond(ev: Evaluator) -> DataFrame:
-        return _vec(ev, metric, kind, window_s, where).filter(F.col("value") > bound)
+        return compare(_vec(ev, metric, kind, window_s, where), ">", bound)
     return cond
 
 
 def equals(metric: str, bound: float, kind: str, window_s: int, where):
     def cond(ev: Evaluator) -> DataFrame:
-        return _vec(ev, metric, kind, window_s, where).filter(F.col("value") == bound)
+        return compare(_vec(ev, metric, kind, window_s, where), "==", bound)
     return cond
 
 
@@ -103,11 +103,7 @@ def replicas_unavailable(ev: Evaluator) -> DataFrame:
     namespace and deployment; value and labels from the desired series."""
     spec = above("kube_deployment_spec_replicas", 0, where=_not_excluded)(ev)
     avail = _vec(ev, "kube_deployment_status_replicas_available", where=_not_excluded)
-    on = ["namespace", "deployment"]
-    r = avail.select(on_key(F.col("labels"), on).alias("_on"), "k", F.col("value").alias("_avail"))
-    l = spec.withColumn("_on", on_key(F.col("labels"), on))
-    cond = (l["_on"] == r["_on"]) & (l["k"] == r["k"]) & (r["_avail"] < l["value"])
-    return l.join(r, cond, "left_semi").drop("_on")
+    return compare_series(spec, ">", avail, ["namespace", "deployment"])
 
 
 def _reason(value: str):

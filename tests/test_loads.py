@@ -67,3 +67,23 @@ def test_account_roster_is_in_id_order(spark):
                                   "user_id bigint, email string, role string, status string")
     got = [tuple(r) for r in ticketing.account_roster(users).collect()]
     assert got == [(1, "a@x.test", "USER", "LOCKED"), (3, "c@x.test", "ADMIN", "ACTIVE")]
+
+
+def test_managed_table_create_append_replace(spark):
+    import uuid
+
+    from turnstile.session import scratch_path
+
+    ns = f"t_{uuid.uuid4().hex[:8]}"
+    root = scratch_path(spark, ns)
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns} LOCATION '{root}'")
+    t = ticketing.ManagedTable(spark, ns, "counts", root)
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.LongType())])
+    t.ensure(schema)
+    t.ensure(schema)                                   # a second create is a no-op
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "n bigint, name string")
+    t.append(rows)
+    t.append(rows)
+    assert t.read().count() == 4
+    t.replace(rows.select("name", "n"))
+    assert sorted(tuple(r) for r in t.read().collect()) == [("a", 1), ("b", 2)]

@@ -200,6 +200,10 @@ class ManagedTable:
         self.spark.sql(f"ALTER TABLE {self.fq} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(self.fq)
 
+    def append(self, df: DataFrame) -> None:
+        """Insert a query result into the table, columns matched by name."""
+        df.select(*self.read().columns).write.insertInto(self.fq)
+
     def read(self) -> DataFrame:
         return self.spark.table(self.fq)
 

@@ -31,16 +31,22 @@ def expand_sections(spark: SparkSession, data_dir: str) -> DataFrame:
                                table(spark, data_dir, "seat_sections"))
 
 
+# Column order of new seat rows, as the seat table declares it.
+SEAT_COLUMNS = ["stadium_id", "section_id", "seat_row", "seat_number"]
+
+
 def expand_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seat grid rows each section lacks."""
-    return inv.expand_seats(table(spark, data_dir, "seat_sections"), table(spark, data_dir, "seats"))
+    out = inv.expand_seats(table(spark, data_dir, "seat_sections"), table(spark, data_dir, "seats"))
+    return out.select(*SEAT_COLUMNS)
 
 
 def insert_missing_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seats of the template grid of every seated section that the seat table lacks."""
     seats = table(spark, data_dir, "seats")
-    return loads.insert_missing(seats, inv.seat_template_from_seats(seats),
-                                ["section_id", "seat_row", "seat_number"])
+    out = loads.insert_missing(seats, inv.seat_template_from_seats(seats),
+                               ["section_id", "seat_row", "seat_number"])
+    return out.select(*SEAT_COLUMNS)
 
 
 def build_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +175,7 @@ def cascade_delete_games(spark: SparkSession, data_dir: str) -> DataFrame:
     kept_games, kept_seats = loads.cascade_delete(games, table(spark, data_dir, "game_seats"),
                                                   doomed, "game_id", "game_id")
     write_snapshot(kept_games, "games")
-    return write_snapshot(kept_seats, "game_seats")
+    return write_snapshot(kept_seats.select(*TICKETING["game_seats"].schema.fieldNames()), "game_seats")
 
 
 def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:

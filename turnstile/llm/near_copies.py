@@ -169,7 +169,7 @@ def join_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     further columns are ignored.
     """
     sets = near_copy_sets(docs, key, text, words, threshold)
-    names = sets.where("root IS NOT NULL").groupBy("root").agg(F.min(key).alias("component_id"))
+    names = staged(sets.where("root IS NOT NULL").groupBy("root").agg(F.min(key).alias("component_id")), "names")
     return sets.join(names, "root", "left").select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"))
 
 

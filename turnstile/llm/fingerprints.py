@@ -111,8 +111,8 @@ def with_successors(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     docs = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63))).alias("order"),
                        F.col(key).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     shares = [i / parts for i in range(1, parts)]
-    inner = sorted(set(docs.select(F.col("order").cast("double")).approxQuantile("order", shares, 0.1 / parts))) if shares else []
-    splits = [float("-inf"), *inner, float("inf")]
+    bounds = docs.select(F.col("order").cast("double")).approxQuantile("order", shares, 0.1 / parts) if shares else []
+    splits = [float("-inf"), *(sorted(set(bounds)) or [0.0]), float("inf")]
     dealt = Bucketizer(splits=splits, inputCol="at", outputCol="part").transform(
         docs.withColumn("at", F.col("order").cast("double"))).withColumn("part", F.col("part").cast("int")).drop("at")
     # One row for each partition at most.
@@ -124,7 +124,7 @@ def with_successors(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     return (dealt.join(F.broadcast(guests), "order", "left")
             .withColumn("seat", F.explode(F.when(F.col("host").isNull(), F.array(own)).otherwise(F.array(own, other))))
             .select("seat.part", "seat.guest", "order", "id", "text")
-            .repartitionById(parts, F.col("part")).sortWithinPartitions("guest", "order", "text"))
+            .repartitionById(len(splits) - 1, F.col("part")).sortWithinPartitions("guest", "order", "text"))
 
 
 def edited(text: str, successor: str) -> str:

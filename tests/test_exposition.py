@@ -29,11 +29,16 @@ def test_odd_lines(spark):
         'bad-name{a="1"} 1',
         'unquoted{a=1} 1',
         'word{a="1"} many',
-        'x{a="1"}1',                                        # no space before the value
+        '\t spaced { a = "1" , b="" , } \t 5. ',            # blanks around every part
+        'up 1 99999999999999999999',                        # time beyond any year
+        'up{a="1",a="2"} 1',                                # repeated label
+        'up 5d',
+        'up 1 2 3',
     ]
     samples, rejects = parse_lines(_lines(spark, texts))
     got = {r["metric"]: r for r in samples.collect()}
-    assert set(got) == {"http_requests_total", "up", "temp", "trailing"}
+    assert set(got) == {"http_requests_total", "up", "temp", "trailing", "spaced"}
+    assert got["spaced"]["labels"] == '{"a":"1","b":""}' and got["spaced"]["value"] == 5.0
     assert json.loads(got["http_requests_total"]["labels"]) == {"code": "200", "service": "a"}
     assert got["http_requests_total"]["labels"] == '{"code":"200","service":"a"}'
     assert got["up"]["labels"] == "{}" and got["up"]["ts"] == SCRAPE and got["up"]["value"] == 1.0
@@ -41,10 +46,9 @@ def test_odd_lines(spark):
     assert math.isnan(got["trailing"]["value"])
     assert got["trailing"]["labels"] == '{"a":"1","b":"2"}'
     reasons = {r["line"]: r["reason"] for r in rejects.collect()}
-    assert reasons == {'bad-name{a="1"} 1': "malformed line",
-                       'unquoted{a=1} 1': "malformed labels",
-                       'word{a="1"} many': "bad value",
-                       'x{a="1"}1': "malformed line"}
+    assert reasons == {'bad-name{a="1"} 1': "name", 'unquoted{a=1} 1': "labels", 'word{a="1"} many': "value",
+                       'up 1 99999999999999999999': "timestamp", 'up{a="1",a="2"} 1': "labels", 'up 5d': "value",
+                       'up 1 2 3': "timestamp"}
 
 
 def test_classify_keeps_every_body_line(spark):

@@ -62,13 +62,6 @@ def test_renumber_orders_is_dense_after_high_water_mark(spark):
     assert sorted(tuple(r) for r in got.collect()) == sorted(want)
 
 
-def test_account_roster_is_in_id_order(spark):
-    users = spark.createDataFrame([(3, "c@x.test", "ADMIN", "ACTIVE"), (1, "a@x.test", "USER", "LOCKED")],
-                                  "user_id bigint, email string, role string, status string")
-    got = [tuple(r) for r in ticketing.account_roster(users).collect()]
-    assert got == [(1, "a@x.test", "USER", "LOCKED"), (3, "c@x.test", "ADMIN", "ACTIVE")]
-
-
 def test_managed_table_create_append_replace(spark):
     import uuid
 

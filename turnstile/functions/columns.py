@@ -33,6 +33,13 @@ def safe_div(num: Column, den: Column) -> Column:
     return F.when(den != 0, num / den)
 
 
+def plain_number(value: Column) -> Column:
+    """A number as people write it: no exponent, no trailing zeros, at most six decimals."""
+    text = F.regexp_replace(value.try_cast("decimal(38,6)").cast("string"), r"\.?0+$", "")
+    whole = F.regexp_replace(value.try_cast("decimal(38,6)").cast("string"), r"\.0+$", "")
+    return F.coalesce(F.when(whole.contains("."), text).otherwise(whole), value.cast("string"))
+
+
 def strip_ws(col: Column) -> Column:
     """Strip all leading and trailing white space (tabs, CR and LF included)."""
     return F.regexp_replace(col, r"^\s+|\s+$", "")

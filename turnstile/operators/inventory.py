@@ -1,7 +1,7 @@
 """Venue layout and per-game seat inventory.
 
-Venue tables (stadiums, sections, seats) have a fixed size whatever the sales volume, so joins
-against them broadcast them after a size check; games and inventory grow with the data.
+Venue tables (stadiums, sections, seats) have a fixed size whatever the sales volume; games and
+inventory grow with the data. Adaptive execution picks the join strategy from the sizes it meets.
 """
 
 from __future__ import annotations
@@ -16,14 +16,6 @@ SECTION_TEMPLATE = list(zip(CANONICAL_SECTIONS, [50000, 50000, 80000, 20000, 150
 SEAT_ROWS = ["A", "B", "C", "D"]
 SEATS_PER_ROW = 10
 DEFAULT_SEAT_PRICE = "30000.00"
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``limit`` rows; otherwise leave the join to a
-    shuffle. The count is one small aggregate over a venue-sized table."""
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
 
 
 def expand_sections(stadiums: DataFrame, sections: DataFrame,
@@ -75,7 +67,7 @@ def build_inventory(games: DataFrame, seats: DataFrame, sections: DataFrame,
                     existing: DataFrame) -> DataFrame:
     """New AVAILABLE inventory rows for (game, seat) pairs of the game's venue that the
     existing inventory lacks, whatever the existing row's status."""
-    venue_seats = bounded_broadcast(seat_prices(seats, sections))
+    venue_seats = seat_prices(seats, sections)
     pairs = (games.filter(F.col("stadium_id").isNotNull()).select("game_id", "stadium_id")
                   .join(venue_seats, "stadium_id"))
     new = insert_missing(existing, pairs.select("game_id", "seat_id", "price"), ["game_id", "seat_id"])

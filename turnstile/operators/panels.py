@@ -43,6 +43,8 @@ class Evaluator:
     samples: DataFrame
     grid: Grid
     lookback_s: int = 300
+    # Whether an instant value falls back to the latest sample that is neither null nor NaN.
+    skip_unusable: bool = False
     _cache: dict = field(default_factory=dict)
     # When set, every instant (range) measure is cut from one shared stage over these metrics,
     # so the samples are read and shuffled once per job.
@@ -76,7 +78,8 @@ class Evaluator:
         key = ("instant", tuple(sorted(set(metrics))))
         if key not in self._cache:
             self._cache[key] = S.instant_values(self._parsed(metrics), self.grid,
-                                                self.lookback_s * MICROS)
+                                                self.lookback_s * MICROS,
+                                                skip_unusable=self.skip_unusable)
         return self._cache[key]
 
     def stats(self, metrics: Sequence[str]) -> DataFrame:

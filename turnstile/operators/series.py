@@ -112,13 +112,17 @@ def _span(grid: Grid, window_us: int) -> int:
 
 
 def instant_values(parsed: DataFrame, grid: Grid, lookback_us: int = 300 * MICROS,
-                   keys: Sequence[str] = SERIES, extra: Sequence[str] = ("labels",)) -> DataFrame:
+                   keys: Sequence[str] = SERIES, extra: Sequence[str] = ("labels",),
+                   skip_unusable: bool = False) -> DataFrame:
     """As-of value of every series at each grid instant: its latest sample with
-    ``t - lookback < ts <= t``. A latest sample that is null or NaN gives no row.
+    ``t - lookback < ts <= t``. A latest sample that is null or NaN gives no row, unless
+    ``skip_unusable`` falls back to the latest one that is neither.
 
     Returns ``keys..., extra..., eval_ts, value`` (plus ``k``, the grid index)."""
     span = _span(grid, lookback_us)
     keys = list(keys)
+    if skip_unusable:
+        parsed = parsed.filter(usable(F.col("value")))
     per_bucket = (parsed.withColumn("j", _bucket_index(grid))
                   .groupBy(*keys, "j")
                   .agg(*[F.first(c).alias(c) for c in extra],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,8 +48,8 @@ def _evaluator(spark: SparkSession, data_dir: str):
 
 
 def queue_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Workers needed per queue and minute from the visible-message backlog."""
-    ev = _evaluator(spark, data_dir)
+    """Workers needed per queue and minute from the latest usable visible-message backlog."""
+    ev = replace(_evaluator(spark, data_dir), skip_unusable=True)
     p = panel(ev, [Measure("visible", QUEUE_METRIC)], {"queue": by_labels("dimension_QueueName")["dimension_QueueName"]})
     return p.select("queue", "eval_ts", cap.queue_replicas(F.col("visible")).alias("replicas"))
 
@@ -115,7 +116,7 @@ def autoscaler_service(labels: Column) -> Column:
 
 def forecast_vs_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand forecast against the replicas each service's autoscalers report, per minute."""
-    ev = _evaluator(spark, data_dir)
+    ev = replace(_evaluator(spark, data_dir), skip_unusable=True)
     fc = forecast_at_instants(ev, table(spark, data_dir, "ticket_open_schedule"),
                               table(spark, data_dir, "games"), table(spark, data_dir, "stadiums"))
     cur = panel(ev, [Measure("current", "kube_horizontalpodautoscaler_status_current_replicas")],

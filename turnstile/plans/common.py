@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..grid import Grid, grid_of
 from ..operators.series import metric_filter, parse_samples
-from ..sources.tables import read_table, spread
+from ..sources.tables import read_table
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,8 +14,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sample history, spread over every core when its files split narrowly."""
-    return spread(table(spark, data_dir, "samples"))
+    """The sample history."""
+    return table(spark, data_dir, "samples")
 
 
 def sample_grid(spark: SparkSession, data_dir: str) -> Grid:

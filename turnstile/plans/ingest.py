@@ -3,11 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.rollup import period_rollup
+from ..session import scratch_path
+from ..sources.exposition import ingest_lines
 from .common import table
 
 
 def cloud_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw cloud readings rolled into 60-second Average or Sum series."""
     return period_rollup(table(spark, data_dir, "cloud_points"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Archived metric pages parsed into a table of samples and one of rejects; the rejects are
+    counted by reason in a third table beside them."""
+    root = scratch_path(spark, "scrape-archive")
+    samples, rejects = ingest_lines(table(spark, data_dir, "scrape_lines"), f"{root}/lines", "line", "scraped_at")
+    rejects.groupBy("reason").count().write.parquet(f"{root}/reject-counts")
+    return samples, rejects
+
+
+def archived_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples of the archived metric pages, in the layout of the sample history."""
+    return archived_pages(spark, data_dir)[0].select("metric", "labels", "ts", "value")
+
+
+def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived line with its sample, or the reason why it has none."""
+    samples, rejects = archived_pages(spark, data_dir)
+    columns = ["line_id", "metric", F.from_json("labels", "map<string,string>").alias("labels"), "ts", "value", "reason"]
+    return samples.select(columns).unionByName(rejects.select(columns))

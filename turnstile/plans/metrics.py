@@ -156,3 +156,14 @@ def top_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("eval_ts", F.col("rank").cast("int").alias("rank"),
                          label(F.col("labels"), "dimension_WebACL").alias("web_acl"),
                          label(F.col("labels"), "dimension_Rule").alias("rule"), "value")
+
+
+def oom_crash_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Containers in a crash loop whose last termination was out of memory, at each minute."""
+    waiting, ended = "kube_pod_container_status_waiting_reason", "kube_pod_container_status_last_terminated_reason"
+    rows = S.parse_samples(S.metric_filter(samples(spark, data_dir), [waiting, ended]))
+    on = S.instant_values(rows, sample_grid(spark, data_dir)).filter(
+        (F.col("value") == 1) & ~label(F.col("labels"), "namespace").isin("kube-system", "argocd"))
+    having = lambda metric, reason: on.filter((F.col("metric") == metric) & (label(F.col("labels"), "reason") == reason))
+    return V.and_on(having(waiting, "CrashLoopBackOff"), having(ended, "OOMKilled"),
+                    ["namespace", "pod", "container"]).select("labels", "eval_ts")

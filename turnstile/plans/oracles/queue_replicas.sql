@@ -1,5 +1,5 @@
 -- Workers per queue and minute: ceil(backlog / 5), the backlog being the as-of value of the
--- visible-message series (latest sample in (t - 300 s, t], no row when it is null or NaN).
+-- visible-message series (latest sample in (t - 300 s, t] that is neither null nor NaN).
 -- Brute force: a range join of samples and grid.
 WITH p AS (
   SELECT map_from_entries(list_sort(list_filter(map_entries(CAST(json(labels) AS MAP(VARCHAR, VARCHAR))),
@@ -7,6 +7,7 @@ WITH p AS (
          ts, value
   FROM samples
   WHERE metric = 'aws_sqs_approximate_number_of_messages_visible_average'
+    AND value IS NOT NULL AND NOT isnan(value)
 ), g AS (
   SELECT unnest(generate_series(date_trunc('minute', min(ts)), date_trunc('minute', max(ts)),
                                 INTERVAL 1 MINUTE)) AS t
@@ -18,5 +19,5 @@ WITH p AS (
 )
 SELECT coalesce(map_extract(lm, 'dimension_QueueName')[1], '') AS queue, t AS eval_ts,
        CAST(ceil(sum(v) / 5) AS BIGINT) AS replicas
-FROM j WHERE v IS NOT NULL AND NOT isnan(v)
+FROM j
 GROUP BY 1, 2

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from . import capacity, ingest, metrics, reports, rules, streams, ticketing, triage
+from . import capacity, ingest, metrics, reports, rules, sales, streams, ticketing, triage
 
 JOBS = {
     "active_sales": capacity.active_sales,
+    "season_sales": sales.season_sales,
+    "customer_accounts": sales.customer_accounts,
+    "account_roster": sales.account_roster,
+    "archived_lines": ingest.archived_lines,
+    "archived_samples": ingest.archived_samples,
+    "dashboard_summary": reports.dashboard_summary,
+    "oom_crash_loops": metrics.oom_crash_loops,
     "game_demand": capacity.game_demand,
     "demand_forecast": capacity.demand_forecast,
     "expand_sections": ticketing.expand_sections,

@@ -3,14 +3,16 @@ history at every minute. Rates are taken per series before any sum."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import band, full_match, label, lookup, safe_div
+from ..functions.columns import band, full_match, label, lookup, safe_div, usable
 from ..operators.panels import Evaluator, Measure, by_labels, panel, quantile_panel
 from ..session import scratch_path
 from .common import sample_grid, samples
-from .metrics import POD_SERVICE_CAPTURE, SIX_SERVICE_POD, SIX_SERVICES, pod_service
+from .metrics import POD_SERVICE_CAPTURE, SIX_SERVICE_POD, SIX_SERVICES, pod_service, top_blocked
 
 HTTP = "http_server_requests_seconds"
 
@@ -428,38 +430,50 @@ PANELS = {
     "edge_health": edge_health, "seat_lock_outcomes": seat_lock_outcomes,
     "booking_flow": booking_flow, "endpoint_latency": endpoint_latency,
     "firewall_totals": firewall_totals, "firewall_peaks": firewall_peaks,
-    "firewall_rates": firewall_rates, "service_scorecard": service_scorecard,
+    "firewall_rates": firewall_rates, "top_blocked": top_blocked, "service_scorecard": service_scorecard,
 }
+# Text that describes a value, not the series it belongs to.
+NOT_LABELS = {"band", "state"}
+
+
+def panel_fields(df: DataFrame) -> list[str]:
+    return [c for c, t in df.dtypes if t == "double"]
 
 
 def panel_points(name: str, df: DataFrame) -> DataFrame:
-    """A panel frame in long form: ``panel, eval_ts, series, field, value``. Text columns
-    become the series labels; every numeric column becomes one field of the series."""
-    numeric = {"double", "float", "bigint", "int", "smallint", "tinyint", "boolean"}
-    dims = [c for c, t in df.dtypes if c != "eval_ts" and not (t in numeric or t.startswith("decimal"))]
-    values = [c for c, t in df.dtypes if c != "eval_ts" and c not in dims]
-    series = (F.map_from_arrays(F.array(*[F.lit(c) for c in dims]),
-                                F.array(*[F.col(c).cast("string") for c in dims]))
+    """A panel frame in long form: ``panel, eval_ts, series, field, value``. Text columns that name
+    the series become its labels, every double column becomes one field of it, and values that are
+    null or NaN are left out."""
+    dims = [c for c, t in df.dtypes if t == "string" and c not in NOT_LABELS]
+    series = (F.map_from_arrays(F.array(*[F.lit(c) for c in dims]), F.array(*dims))
               if dims else F.create_map().cast("map<string,string>"))
-    wide = df.select("eval_ts", series.alias("series"),
-                     *[F.col(c).cast("double").alias(c) for c in values])
-    long = wide.unpivot(["eval_ts", "series"], values, "field", "value")
+    wide = df.select("eval_ts", series.alias("series"), *panel_fields(df))
+    long = wide.unpivot(["eval_ts", "series"], panel_fields(df), "field", "value").filter(usable(F.col("value")))
     return long.select(F.lit(name).alias("panel"), "eval_ts", "series", "field", "value")
 
 
 def refresh_dashboards(spark: SparkSession, data_dir: str, root: str,
-                       panels: dict | None = None) -> DataFrame:
+                       panels: dict | None = None) -> tuple[DataFrame, list[tuple[str, str]]]:
     """Recompute every panel (or the given ones) over the whole sample history into one new
-    table under ``root`` (partitioned by panel), and return that table. Each call writes a
-    fresh table, so a dashboard reads one consistent refresh while the next one is built."""
-    parts = [panel_points(name, job(spark, data_dir)) for name, job in (panels or PANELS).items()]
-    points = parts[0]
-    for p in parts[1:]:
-        points = points.unionByName(p)
+    table under ``root`` (partitioned by panel), and return that table and all panel fields. Each
+    call writes a fresh table, so a dashboard reads one consistent refresh while the next one is
+    built."""
+    frames = {name: job(spark, data_dir) for name, job in (panels or PANELS).items()}
+    points = reduce(DataFrame.unionByName, [panel_points(name, df) for name, df in frames.items()])
     points.write.partitionBy("panel").mode("errorifexists").parquet(root)
-    return spark.read.parquet(root)
+    stored = spark.read.schema(points.schema).parquet(root)
+    return stored, [(name, field) for name, df in frames.items() for field in panel_fields(df)]
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """One refresh of every dashboard panel, written below the checkpoint root."""
-    return refresh_dashboards(spark, data_dir, scratch_path(spark, "dashboard-refresh"))
+    return refresh_dashboards(spark, data_dir, scratch_path(spark, "dashboard-refresh"))[0]
+
+
+def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one refresh holds for each panel field: its number of values and the largest one."""
+    panels = {name: job for name, job in PANELS.items() if name != "service_scorecard"}
+    points, fields = refresh_dashboards(spark, data_dir, scratch_path(spark, "dashboard-refresh"), panels)
+    held = points.groupBy("panel", "field").agg(F.count("*").alias("row_count"), F.max("value").alias("max_value"))
+    return (spark.createDataFrame(fields, "panel string, field string").join(held, ["panel", "field"], "left")
+            .select("panel", "field", F.coalesce("row_count", F.lit(0)).alias("row_count"), "max_value"))

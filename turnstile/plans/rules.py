@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import full_match, label, safe_div
+from ..functions.columns import full_match, label, plain_number, safe_div
 from ..grid import MICROS
 from ..operators.panels import Evaluator, Measure, panel
 from ..operators.vectors import compare, compare_series, hold_states, on_key
@@ -304,7 +304,7 @@ def render(template: str) -> Column:
         if m.group(2):
             parts.append(label(F.col("labels"), m.group(2)))
         else:
-            parts.append(F.format_string("%.4g", F.col("value")))
+            parts.append(plain_number(F.col("value")))
         pos = m.end()
     if pos < len(template):
         parts.append(F.lit(template[pos:]))

@@ -283,8 +283,3 @@ def complete_orders(partial: DataFrame, complete: DataFrame) -> DataFrame:
     schema = TICKETING["ticket_orders"].schema
     filled = loads.apply_defaults(partial, schema, ORDER_DEFAULTS)
     return filled.unionByName(loads.apply_defaults(complete, schema, {}))
-
-
-def account_roster(users: DataFrame) -> DataFrame:
-    """Email, role and status of every account in id order."""
-    return users.orderBy("user_id").select("user_id", "email", "role", "status")

@@ -16,7 +16,9 @@ def readable(body: F.Column) -> F.Column:
 
 def decode_polls(polls: DataFrame) -> DataFrame:
     """Polls with their parsed alert array (NULL when unreadable)."""
-    parsed = F.when(readable(F.col("body")), F.from_json(F.col("body"), ALERT_SCHEMA))
+    # Inside an object, text after the array breaks the JSON; on its own it would be ignored.
+    whole = F.from_json(F.concat(F.lit('{"alerts":'), "body", F.lit("}")), f"alerts {ALERT_SCHEMA}")
+    parsed = F.when(readable(F.col("body")), whole["alerts"])
     return polls.withColumn("alerts", parsed)
 
 

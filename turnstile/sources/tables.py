@@ -86,9 +86,17 @@ TELEMETRY = {
         ("poll_id", L), ("cluster", S), ("poll_ts", TS), ("body", S)), key=("poll_id",)),
     "analyses": TableSpec("analyses", _schema(
         ("cache_key", S), ("poll_ts", TS), ("analysis", S))),
+    "scrape_lines": TableSpec("scrape_lines", _schema(
+        ("line_id", L), ("target", S), ("scraped_at", TS), ("line", S)), key=("line_id",)),
 }
 
-SPECS: dict[str, TableSpec] = {**TICKETING, **TELEMETRY}
+ACCOUNTS = {
+    "users": TableSpec("users", _schema(
+        ("user_id", L), ("email", S), ("name", S), ("role", S), ("status", S), ("created_at", NTZ)),
+        key=("user_id",)),
+}
+
+SPECS: dict[str, TableSpec] = {**TICKETING, **TELEMETRY, **ACCOUNTS}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -143,15 +151,3 @@ def schema_report(spark: SparkSession, frames: dict[str, DataFrame],
     for name, df in frames.items():
         rows.extend(schema_problems(df.schema, specs[name]))
     return spark.createDataFrame(rows, SCHEMA_REPORT)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the session's default parallelism when its scan yields fewer
-    splits than that (files of one or a few row groups), so per-row work before the first
-    shuffle uses every core. Inputs that already split at least that widely are returned as
-    they are, so on large inputs this adds no shuffle. Filters and column pruning still
-    reach the scan below the repartition."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

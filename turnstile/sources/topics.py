@@ -44,7 +44,9 @@ def decode(records: DataFrame, schemas: dict[str, T.StructType]) -> DataFrame:
     text = F.col("value").cast("string")
     event = None
     for topic, schema in schemas.items():
-        parsed = F.to_json(F.from_json(text, schema))
+        corrupt = T.StructField("_corrupt", T.StringType())
+        read = F.from_json(text, T.StructType([*schema.fields, corrupt]), {"columnNameOfCorruptRecord": corrupt.name})
+        parsed = F.when(read[corrupt.name].isNull(), F.to_json(read.dropFields(corrupt.name)))
         event = F.when(F.col("topic") == topic, parsed) if event is None else event.when(F.col("topic") == topic, parsed)
     return records.select("topic", "partition", "offset", "timestamp",
                           F.col("key").cast("string").alias("key"), event.alias("event"))

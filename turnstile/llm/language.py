@@ -100,8 +100,10 @@ def train_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
                 rows = pa.array([row.tobytes() for row in trigram_features(texts)], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), rows], ["lang", "features"])
 
-    labelled = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text"))
-    rows = labelled_sample(labelled, "lang", "key", max_rows).select("lang", "text").mapInArrow(run, "lang string, features binary").toArrow()
+    chosen = labelled_sample(docs.select(F.col(key).alias("key"), F.col(lang).cast("string").alias("lang")), "lang", "key", max_rows)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).where("text IS NOT NULL")
+    rows = (texts.join(F.broadcast(chosen.dropDuplicates(["key"])), "key").select("lang", "text")
+            .mapInArrow(run, "lang string, features binary").toArrow())
     rows = rows.take(np.argsort(rows["features"].to_pylist(), kind="stable")) if len(rows) else rows
     names = rows["lang"].to_pylist()
     languages = sorted(set(names))

@@ -115,7 +115,9 @@ def decode_ids(encoded: DataFrame, model_file: str, key: str = "doc_id") -> Data
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                texts = processor.decode([x or [] for x in part.column(1).to_pylist()], num_threads=1)
+                ids = part.column(1).flatten().to_numpy(zero_copy_only=False).tolist()
+                ends = np.cumsum(part.column(1).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+                texts = processor.decode([ids[i:j] for i, j in zip([0, *ends], ends, strict=False)], num_threads=1)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [key, "ids", "decoded"])
 
     schema = T.StructType([encoded.schema[key], encoded.schema["ids"], T.StructField("decoded", T.StringType())])

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_by_value
+from .staging import staged
 from .words import text_blocks
 
 ship_by_value(__name__)
@@ -56,11 +57,13 @@ def length_table(lengths: DataFrame) -> DataFrame:
     - ``share_within``: share of documents that fit the limit whole, so the first length where it
       reaches q is the q-quantile
 
-    Null lengths are left out; no lengths give no rows.
+    Null lengths are left out; no lengths give no rows. The histogram is written once, as both the
+    lengths and the block totals read it and the texts should be encoded a single time.
     """
-    block = F.floor(F.col("n_tokens") / BLOCK)
-    counts = (lengths.where("n_tokens IS NOT NULL").groupBy("n_tokens").agg(F.count("*").alias("docs"))
-              .withColumn("tokens", F.col("n_tokens") * F.col("docs")).withColumn("block", block))
+    histogram = staged(lengths.where("n_tokens IS NOT NULL").groupBy("n_tokens").agg(F.count("*").alias("docs")),
+                       "length-histogram")
+    counts = (histogram.withColumn("tokens", F.col("n_tokens") * F.col("docs"))
+              .withColumn("block", F.floor(F.col("n_tokens") / BLOCK)))
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     blocks = counts.groupBy("block").agg(F.sum("docs").alias("d"), F.sum("tokens").alias("t")).select(

@@ -2,9 +2,13 @@
 with hot keys, repeated poll times and long quiet gaps."""
 
 import datetime as dt
+import json
 import random
 
 from turnstile.operators.triage import COOLDOWN_S, suppress_repeats
+from turnstile.plans import triage
+from turnstile.sources.ledger import read_ledger
+from turnstile.sources.outbox import read_outbox
 
 
 def _model(rows):
@@ -32,3 +36,45 @@ def test_suppress_repeats_matches_sequential_model(spark):
     df = spark.createDataFrame(rows, "cache_key string, poll_id long, pos int, poll_ts timestamp")
     got = {(r["cache_key"], r["poll_id"], r["pos"]) for r in suppress_repeats(df).collect()}
     assert got == _model(rows)
+
+
+def _polls(spark, minutes):
+    """Polls at the given minutes after midnight, each with the same firing alert and, in even hours,
+    a second one. Alerts made up for the test."""
+    rows = []
+    for i, minute in enumerate(minutes):
+        names = ["DiskFull", "PodDown"] if minute // 60 % 2 == 0 else ["DiskFull"]
+        body = json.dumps([{"labels": {"alertname": n, "severity": "critical", "service": "order-service"},
+                            "fingerprint": n.lower(), "status": {"state": "active"}} for n in names])
+        rows.append((i, "main", dt.datetime(2026, 6, 1) + dt.timedelta(minutes=minute), body))
+    return spark.createDataFrame(rows, "poll_id long, cluster string, poll_ts timestamp, body string")
+
+
+def _times(df):
+    return sorted((r["cache_key"], r["poll_ts"]) for r in df.collect())
+
+
+def test_overlapping_runs_equal_one_run(spark, tmp_path):
+    triage._ensure_checkpoint_dir(spark)
+    polls = _polls(spark, [0, 5, 20, 40, 50, 55, 65, 80, 115, 300, 310, 331])
+    analyses = spark.createDataFrame([], "cache_key string, poll_ts timestamp, analysis string")
+    whole = triage.run_triage(polls, analyses, f"{tmp_path}/one/outbox", f"{tmp_path}/one/ledger")
+    hourly = triage.hourly_triage(polls, analyses, f"{tmp_path}/hourly")
+    assert _times(hourly) == _times(whole.accepted)
+    outbox = read_outbox(spark, f"{tmp_path}/hourly/outbox")
+    assert outbox.count() == 2 * hourly.count() == outbox.select("cache_key", "poll_ts", "kind").distinct().count()
+    ledger = read_ledger(spark, f"{tmp_path}/hourly/ledger")[0]
+    assert sorted(ledger.collect()) == sorted(read_ledger(spark, f"{tmp_path}/one/ledger")[0].collect())
+
+    again = triage.run_triage(polls.filter("poll_id >= 9"), analyses, f"{tmp_path}/hourly/outbox", f"{tmp_path}/hourly/ledger")
+    assert again.appended == 0 and again.accepted.count() == 0
+
+
+def test_triage_without_polls(spark, tmp_path):
+    triage._ensure_checkpoint_dir(spark)
+    analyses = spark.createDataFrame([], "cache_key string, poll_ts timestamp, analysis string")
+    none = _polls(spark, [0]).limit(0)
+    run = triage.run_triage(none, analyses, f"{tmp_path}/outbox", f"{tmp_path}/ledger")
+    assert run.appended == 0 and read_outbox(spark, run.outbox_path).count() == 0
+    assert read_ledger(spark, run.ledger_path)[0].count() == 0
+    assert triage.hourly_triage(none, analyses, f"{tmp_path}/hourly").count() == 0

@@ -5,8 +5,10 @@ rows; an empty result means the table is clean."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import TableSpec
@@ -14,31 +16,43 @@ from ..sources.tables import TableSpec
 SEAT_STATUSES = ["AVAILABLE", "SOLD", "BLOCKED", "LOCKED"]
 
 
-def column_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """``table_name, row_id, column_name, rule`` for every cell breaking a NOT NULL, length or
-    precision rule of ``spec``. Length counts characters; NULL never breaks length."""
-    checks = []
-    for c in (spec.id_column, *spec.not_null):
-        checks.append((c, "not_null", F.col(c).isNull()))
+def cell_checks(spec: TableSpec) -> list[tuple[str, str, Column]]:
+    """(column, rule, whether a row breaks it) for every NOT NULL, length and precision rule of
+    ``spec``. Length counts characters; NULL never breaks length."""
+    checks = {(c, "not_null"): F.col(c).isNull() for c in (spec.id_column, *spec.not_null)}
     for c in spec.string_columns():
-        checks.append((c, "length", F.col(c).isNotNull() & (F.length(F.col(c)) > spec.length_limit(c))))
+        checks[c, "length"] = F.col(c).isNotNull() & (F.length(F.col(c)) > spec.length_limit(c))
     for c in spec.decimals:
-        dtype = spec.schema[c].dataType
-        fits = F.col(c).try_cast(dtype)
-        checks.append((c, "precision", F.col(c).isNotNull() & fits.isNull()))
-    seen, uniq = set(), []
-    for c, rule, cond in checks:
-        if (c, rule) not in seen:
-            seen.add((c, rule))
-            uniq.append(F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule"),
-                                 cond.alias("bad")))
+        checks[c, "precision"] = F.col(c).isNotNull() & F.col(c).try_cast(spec.schema[c].dataType).isNull()
+    return [(c, rule, bad) for (c, rule), bad in checks.items()]
+
+
+def column_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """``table_name, row_id, column_name, rule`` for every cell breaking a rule of ``spec``."""
+    checks = [F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule"), bad.alias("bad"))
+              for c, rule, bad in cell_checks(spec)]
     return (df.select(F.col(spec.id_column).cast("long").alias("row_id"),
-                      F.explode(F.array(*uniq)).alias("v"))
+                      F.explode(F.array(*checks)).alias("v"))
               .filter(F.col("v.bad"))
               .select(F.lit(spec.name).alias("table_name"), "row_id",
                       F.col("v.column_name").alias("column_name"), F.col("v.rule").alias("rule")))
 
 
+def quarantine_reason(df: DataFrame, spec: TableSpec, domains: dict[str, Sequence[str]],
+                      parents: dict[str, DataFrame]) -> DataFrame:
+    """``df`` with ``reason``: ``value`` for a row that breaks a rule of ``spec`` or has a value
+    outside its column's domain, else ``reference`` for one with a non-null reference that none of
+    its ``parents`` (reference column to a one-column frame of ids) has, else null."""
+    broken = reduce(or_, [bad for _, _, bad in cell_checks(spec)]
+                    + [F.col(c).isNotNull() & ~F.col(c).isin(list(allowed)) for c, allowed in domains.items()])
+    lost = F.lit(False)
+    for i, (column, ids) in enumerate(parents.items()):
+        known = ids.distinct().toDF(f"_parent{i}")
+        df = df.join(known, F.col(column) == F.col(f"_parent{i}"), "left")
+        lost = lost | (F.col(column).isNotNull() & F.col(f"_parent{i}").isNull())
+    return df.select(*spec.schema.fieldNames(), F.when(broken, "value").when(lost, "reference").alias("reason"))
+
+
 def duplicate_keys(df: DataFrame, table_name: str, keys: Sequence[str]) -> DataFrame:
     """Key values occurring more than once, compared exactly. A key with a NULL component
     never collides. ``key_value`` joins the components with ``|`` in key order."""

@@ -22,6 +22,7 @@ SELF_JOB_ALERT = "KubeJobFailed"
 SELF_JOB_PREFIX = "holmes-alert-analyzer"
 ACTIONABLE_SEVERITIES = ["warning", "critical"]
 COOLDOWN_S = 1800
+COOLDOWN_US = COOLDOWN_S * 1_000_000
 LEDGER_TTL_S = 7200
 
 # Target-group name fragments and the service they belong to, tested in this order.
@@ -89,51 +90,60 @@ def first_per_poll(alerts: DataFrame) -> DataFrame:
 
 
 def _cooldown_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["poll_ts_us", "poll_id", "pos"], kind="mergesort")
+    pdf = pdf.sort_values("poll_ts_us")
     keep = []
     last = None
-    limit = COOLDOWN_S * 1_000_000
     for ts in pdf["poll_ts_us"].to_numpy():
-        ok = last is None or ts - last >= limit
+        ok = last is None or ts - last >= COOLDOWN_US
         keep.append(ok)
         if ok:
             last = ts
     return pdf.loc[keep, ["cache_key", "poll_id", "pos"]]
 
 
-def suppress_repeats(alerts: DataFrame, cooldown_s: int = COOLDOWN_S) -> DataFrame:
+def suppress_repeats(alerts: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """Alerts accepted under the cooldown: per key, in order of poll time, poll id and
     position, an alert is accepted unless an earlier accepted alert of its key lies less than
-    ``cooldown`` before it. Suppressed alerts do not extend the cooldown.
+    the cooldown before it. Suppressed alerts do not extend the cooldown.
+
+    ``ledger`` holds the last acceptance (``cache_key, last_ts``) of earlier runs. Alerts before the
+    end of that cooldown go first, those that an earlier run has seen among them; the rule
+    then starts afresh with what is left.
 
     The rule is a sequential fold per key, but it restarts exactly wherever a key is quiet for
     a whole cooldown: an alert whose previous alert of the same key (accepted or not) lies at
-    least ``cooldown`` earlier is always accepted. So each key's distinct poll times are cut
-    into such sessions with a window, and only the timestamps of one session (no payload) are
-    folded in one pandas batch; the accepted rows are joined back."""
-    if cooldown_s != COOLDOWN_S:
-        raise ValueError("cooldown is fixed at 1800 s")
-    limit = cooldown_s * 1_000_000
-    slim = alerts.select("cache_key", "poll_id", "pos", F.unix_micros("poll_ts").alias("poll_ts_us"))
-    times = slim.select("cache_key", "poll_ts_us").distinct()
+    least that much earlier is always accepted. So each key's distinct poll times are cut
+    into such sessions with a window, and only the first alert of each poll time (no payload) is
+    folded in one pandas batch per session; the accepted rows are joined back."""
+    columns = alerts.columns
+    if ledger is not None:
+        last = ledger.select("cache_key", F.unix_micros("last_ts").alias("_last"))
+        alerts = (alerts.join(last, "cache_key", "left")
+                        .filter(F.col("_last").isNull() | (F.unix_micros("poll_ts") - F.col("_last") >= COOLDOWN_US))
+                        .select(*columns))
+    firsts = (alerts.groupBy("cache_key", F.unix_micros("poll_ts").alias("poll_ts_us"))
+                    .agg(F.min(F.struct("poll_id", "pos")).alias("first")))
     w = Window.partitionBy("cache_key").orderBy("poll_ts_us")
     prev = F.lag("poll_ts_us").over(w)
-    start = F.when(prev.isNull() | (F.col("poll_ts_us") - prev >= F.lit(limit)), F.col("poll_ts_us"))
+    start = F.when(prev.isNull() | (F.col("poll_ts_us") - prev >= COOLDOWN_US), F.col("poll_ts_us"))
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sessions = (times.withColumn("_start", start)
-                     .withColumn("session", F.max("_start").over(upto))
-                     .drop("_start"))
-    tagged = slim.join(sessions, ["cache_key", "poll_ts_us"])
-    accepted = tagged.groupBy("cache_key", "session").applyInPandas(
+    sessions = firsts.withColumn("_start", start).select(
+        "cache_key", "poll_ts_us", "first.poll_id", "first.pos", F.max("_start").over(upto).alias("session"))
+    accepted = sessions.groupBy("cache_key", "session").applyInPandas(
         _cooldown_fold, "cache_key string, poll_id long, pos int")
-    return alerts.join(accepted, ["cache_key", "poll_id", "pos"], "left_semi")
+    return alerts.join(accepted, ["cache_key", "poll_id", "pos"], "left_semi").select(*columns)
 
 
-def ledger(accepted: DataFrame, now: Column, ttl_s: int = LEDGER_TTL_S) -> DataFrame:
-    """Each key's last acceptance time, for keys accepted less than ``ttl`` before ``now``."""
-    last = accepted.groupBy("cache_key").agg(F.max("poll_ts").alias("last_ts"))
+def update_ledger(accepted: DataFrame, now: Column, earlier: DataFrame | None = None,
+                  ttl_s: int = LEDGER_TTL_S) -> DataFrame:
+    """Each key's last acceptance time, in ``accepted`` or the ``earlier`` ledger, for keys accepted
+    less than ``ttl`` before ``now``."""
+    times = accepted.select("cache_key", F.col("poll_ts").alias("last_ts"))
+    if earlier is not None:
+        times = times.unionByName(earlier)
     age = F.unix_micros(now) - F.unix_micros(F.col("last_ts"))
-    return last.filter(age < F.lit(ttl_s * 1_000_000))
+    return (times.groupBy("cache_key").agg(F.max("last_ts").alias("last_ts"))
+                 .filter(age < F.lit(ttl_s * 1_000_000)))
 
 
 def _contains_none(value: Column, markers: list[str]) -> Column:

@@ -9,6 +9,9 @@ from ..functions.columns import full_match, label
 from ..grid import MICROS
 from ..operators import series as S
 from ..operators import vectors as V
+from ..operators.rollup import hourly_summary
+from ..session import scratch_path
+from ..sources.stored import read_stored
 from .common import sample_grid, samples
 
 FIREWALL_SUMS = ["aws_wafv2_blocked_requests_sum", "aws_wafv2_counted_requests_sum",
@@ -77,6 +80,14 @@ def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("metric", "labels", "n_samples", "first_ts", "last_ts", "last_value", "max_value")
 
 
+def hourly_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scraped history compacted to one row per series and hour, written as an archive table by day."""
+    path = scratch_path(spark, "hourly-archive")
+    archive = hourly_summary(S.parse_samples(samples(spark, data_dir)))
+    archive.withColumn("day", F.to_date("hour_start")).write.partitionBy("day").parquet(path)
+    return read_stored(spark, path, archive.schema).select(*archive.columns)
+
+
 def label_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-empty application label values of the request counters."""
     rows = S.metric_filter(samples(spark, data_dir), "http_server_requests_seconds_count")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import capacity, ingest, metrics, reports, rules, sales, streams, ticketing, triage
+from . import capacity, ingest, metrics, openings, reports, rules, sales, streams, ticketing, triage
 
 JOBS = {
     "active_sales": capacity.active_sales,
@@ -108,6 +108,11 @@ JOBS = {
     "ticket_payloads": triage.ticket_payloads,
     "chat_payloads": triage.chat_payloads,
     "alert_triage": triage.alert_triage,
+    "triage_runs": triage.triage_runs,
+    "alert_episodes": rules.alert_episodes,
+    "constrained_load": ticketing.constrained_load,
+    "hourly_archive": metrics.hourly_archive,
+    "sale_opening_report": openings.sale_opening_report,
     "cooldown_ledger": triage.cooldown_ledger,
     "incident_outbox": triage.incident_outbox,
     "queue_replicas": capacity.queue_replicas,

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import full_match, label, plain_number, safe_div
-from ..grid import MICROS
+from ..grid import MICROS, Grid
 from ..operators.panels import Evaluator, Measure, panel
 from ..operators.vectors import compare, compare_series, hold_states, on_key
 from .common import sample_grid, samples
@@ -252,7 +252,7 @@ def all_states(ev: Evaluator, rules=RULES) -> DataFrame:
                                    "skey", "labels", "k", "eval_ts", "value")
         conds = c if conds is None else conds.unionByName(c)
     states = hold_states(conds, ev.grid, F.col("_hold"), keys=("_rule", "skey"))
-    return states.select("alertname", "severity", "skey", "labels", "k", "eval_ts", "value", "state")
+    return states.select("alertname", "severity", "skey", "labels", "k", "run_start", "eval_ts", "value", "state")
 
 
 def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,6 +261,36 @@ def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "alertname", "severity", "labels", "eval_ts", "value", "state")
 
 
+# Labels that every alert carries besides those of its series, with alertname and severity.
+ALERT_LABELS = {"source": "ai-analysis", "team": "infra"}
+
+
+def alert_labels(labels: Column, alertname: Column, severity: Column) -> Column:
+    """Labels of an alert: those of its series, overruled by the ones its rule sets."""
+    own = {"alertname": alertname, "severity": severity, **{k: F.lit(v) for k, v in ALERT_LABELS.items()}}
+    return F.map_concat(F.map_filter(labels, lambda name, _: ~name.isin(list(own))),
+                        F.create_map(*[x for k, v in own.items() for x in (F.lit(k), v)]))
+
+
+def episodes(states: DataFrame, grid: Grid) -> DataFrame:
+    """One row per unbroken stretch of instants at which a rule holds for a series, if it ever
+    fires in it. ``starts_at`` counts the pending instants in; ``ends_at`` is the first instant
+    after the stretch, null while it still lasts at the end of the grid."""
+    runs = states.groupBy("alertname", "severity", "skey", "run_start").agg(
+        F.first("labels").alias("labels"), F.max("k").alias("last"), F.max("value").alias("peak"),
+        F.min(F.when(F.col("state") == "firing", F.col("eval_ts"))).alias("fired_at"))
+    return runs.filter("fired_at IS NOT NULL").select(
+        "alertname", alert_labels(F.col("labels"), F.col("alertname"), F.col("severity")).alias("labels"),
+        grid.instant(F.col("run_start")).alias("starts_at"), "fired_at",
+        F.when(F.col("last") < grid.last_index, grid.instant(F.col("last") + 1)).alias("ends_at"), "peak")
+
+
+def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Firing episodes of all sixteen rules with their start, end and peak, for incident reviews."""
+    ev = shared_evaluator(spark, data_dir)
+    return episodes(all_states(ev), ev.grid)
+
+
 def firing(ev: Evaluator) -> DataFrame:
     return all_states(ev).filter(F.col("state") == "firing")
 

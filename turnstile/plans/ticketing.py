@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import inventory as inv
 from ..operators import loads, quality
 from ..session import scratch_path
+from ..sources.stored import read_stored
 from ..sources.tables import TICKETING, schema_report
 from .common import table
 
@@ -167,6 +169,39 @@ def seat_status_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.domain_violations(gs, "status", quality.SEAT_STATUSES).select("game_seat_id", "status")
 
 
+# Tables in load order: each after those it refers to.
+LOAD_ORDER = ["stadiums", "seat_sections", "games", "seats", "game_seats", "ticket_orders", "order_items"]
+DOMAINS = {"game_seats": {"status": quality.SEAT_STATUSES}}
+
+
+def load_constrained(frames: dict[str, DataFrame], store: str) -> dict[str, DataFrame]:
+    """Load the ticketing tables so that every rule and reference of their schema holds.
+
+    Each table is written once to ``store/<table>``, its loaded rows under ``outcome=loaded`` and
+    the others whole with their ``reason`` under ``outcome=quarantined``, and read back for the
+    tables that refer to it. A row whose parent is quarantined is quarantined itself. Repeated rows
+    are judged one by one. Returns the written tables."""
+    written: dict[str, DataFrame] = {}
+    for name in LOAD_ORDER:
+        parents = {fk: written[parent].filter("outcome = 'loaded'").select(key)
+                   for child, _, fk, parent, key in REFERENCES if child == name}
+        judged = quality.quarantine_reason(frames[name], TICKETING[name], DOMAINS.get(name, {}), parents)
+        outcome = F.when(F.col("reason").isNull(), "loaded").otherwise("quarantined")
+        judged = judged.withColumn("outcome", outcome)
+        judged.write.partitionBy("outcome").parquet(f"{store}/{name}")
+        written[name] = read_stored(judged.sparkSession, f"{store}/{name}", judged.schema)
+    return written
+
+
+def constrained_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that a load under all constraints leaves out, with the reason."""
+    written = load_constrained({n: table(spark, data_dir, n) for n in LOAD_ORDER}, scratch_path(spark, "load"))
+    parts = [df.filter("outcome = 'quarantined'").select(
+        F.lit(name).alias("table_name"), F.col(TICKETING[name].id_column).cast("long").alias("row_id"), "reason")
+        for name, df in written.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def cascade_delete_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancelled games removed with their inventory; both surviving tables are written as new
     snapshots and the surviving inventory is returned."""

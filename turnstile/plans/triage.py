@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from ..operators import triage as T
 from ..session import checkpoint_root, scratch_path
 from ..sources.alerts import parse_alerts as decode_alerts
+from ..sources.ledger import read_ledger, save_ledger
 from ..sources.outbox import read_outbox, write_outbox
+from ..sources.stored import read_stored
 from .common import table
 
 PROJECT_KEY = "OPS"
@@ -39,9 +41,10 @@ def first_per_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.first_per_poll(_actionable(spark, data_dir)).select("poll_id", "pos", "poll_ts", "cache_key")
 
 
-def accepted_alerts(alerts: DataFrame) -> DataFrame:
-    """Parsed alerts through the actionable filter, first-per-poll and the cooldown."""
-    return T.suppress_repeats(T.first_per_poll(T.actionable(alerts)))
+def accepted_alerts(alerts: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+    """Parsed alerts through the actionable filter, first-per-poll and the cooldown, which goes on
+    from the ``ledger`` of earlier runs."""
+    return T.suppress_repeats(T.first_per_poll(T.actionable(alerts)), ledger)
 
 
 def suppress_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,14 +159,15 @@ def dedupe_polls(p: DataFrame) -> DataFrame:
 
 
 def run_triage(p: DataFrame, analyses: DataFrame, outbox_path: str, ledger_path: str) -> TriageRun:
-    """The whole flow: polls to accepted incidents; payloads appended to the outbox first, and
-    only then the refreshed cooldown ledger written."""
-    accepted = accepted_alerts(decode_alerts(dedupe_polls(p))).checkpoint(eager=True)
+    """The whole flow: polls to accepted incidents, starting from the ledger that the run before
+    saved; payloads appended to the outbox first, and only then the refreshed ledger saved."""
+    saved, version = read_ledger(p.sparkSession, ledger_path)
+    accepted = accepted_alerts(decode_alerts(dedupe_polls(p)), saved).checkpoint(eager=True)
     inc = incidents(accepted, analyses)
     appended = write_outbox(outbox_rows(inc), outbox_path)
     now_us = p.agg(F.max(F.unix_micros("poll_ts"))).first()[0]
-    led = T.ledger(accepted, F.timestamp_micros(F.lit(now_us)))
-    led.write.mode("errorifexists").parquet(ledger_path)
+    now = F.timestamp_micros(F.lit(now_us).cast("long"))
+    save_ledger(T.update_ledger(accepted, now, saved), ledger_path, version + 1)
     return TriageRun(accepted, outbox_path, ledger_path, appended)
 
 
@@ -179,19 +183,51 @@ def triage_run(spark: SparkSession, data_dir: str) -> TriageRun:
                       scratch_path(spark, "outbox"), scratch_path(spark, "ledger"))
 
 
-def alert_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated incidents of all polls, after writing their payloads and the ledger."""
-    run = triage_run(spark, data_dir)
+def incident_columns(accepted: DataFrame) -> DataFrame:
     p = T.prioritize(F.col("labels"))
-    return T.with_service(run.accepted).select(
+    return T.with_service(accepted).select(
         "cache_key", "poll_ts", F.col("name").alias("alertname"), "severity", "service",
         p["priority"].alias("priority"))
 
 
+def alert_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated incidents of all polls, after writing their payloads and the ledger."""
+    return incident_columns(triage_run(spark, data_dir).accepted)
+
+
+HOUR_US = 3_600_000_000
+OVERLAP_US = 900_000_000
+RUN_SCHEMA = ("run_start timestamp, cache_key string, poll_ts timestamp, alertname string, severity string, "
+              "service string, priority string")
+
+
+def hourly_triage(p: DataFrame, analyses: DataFrame, store: str) -> DataFrame:
+    """One triage run for each clock hour with a poll, in time order. Each run also reads the last
+    quarter of an hour before its own, as a scheduled job does so that it misses no late poll.
+
+    Outbox, ledger and incidents are kept below ``store``, so later calls with newer polls go on
+    where this one ended. Returns the incidents with the start of the run that accepted them."""
+    spark = p.sparkSession
+    hour = F.floor(F.unix_seconds("poll_ts") / 3600).alias("hour")
+    hours = sorted(r[0] for r in p.filter("poll_ts IS NOT NULL").select(hour).distinct().collect())
+    for start in (h * HOUR_US for h in hours):
+        seen = ((F.col("poll_ts") >= F.timestamp_micros(F.lit(start - OVERLAP_US)))
+                & (F.col("poll_ts") < F.timestamp_micros(F.lit(start + HOUR_US))))
+        run = run_triage(p.filter(seen), analyses.filter(seen), f"{store}/outbox", f"{store}/ledger")
+        (incident_columns(run.accepted).withColumn("run_start", F.timestamp_micros(F.lit(start)))
+         .write.mode("append").parquet(f"{store}/incidents"))
+    return read_stored(spark, f"{store}/incidents", RUN_SCHEMA)
+
+
+def triage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents of hourly, overlapping runs that hand on their ledger and outbox."""
+    _ensure_checkpoint_dir(spark)
+    return hourly_triage(polls(spark, data_dir), table(spark, data_dir, "analyses"), scratch_path(spark, "triage"))
+
+
 def cooldown_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cooldown ledger after all polls, written after the outbox."""
-    run = triage_run(spark, data_dir)
-    return spark.read.parquet(run.ledger_path)
+    return read_ledger(spark, triage_run(spark, data_dir).ledger_path)[0]
 
 
 def incident_outbox(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ the rows is still spread over many tasks:
 1. per series and grid-step bucket ``(t_j - step, t_j]``: count, sum, peak, first and last
    sample, and the reset correction between consecutive samples inside the bucket;
 2. per series and instant: the buckets of the window are combined. Only the bucket partials are
-   copied (``w / step`` times), never the raw samples.
+   copied (``w / step`` times), never the raw samples; a window of one step needs no copy, and an
+   as-of value is copied only to the instants at which it is the latest.
 """
 
 from __future__ import annotations
@@ -126,13 +127,14 @@ def instant_values(parsed: DataFrame, grid: Grid, lookback_us: int = 300 * MICRO
     per_bucket = (parsed.withColumn("j", _bucket_index(grid))
                   .groupBy(*keys, "j")
                   .agg(*[F.first(c).alias(c) for c in extra],
-                       F.max_by("value", "ts").alias("value"), F.max("ts").alias("last_ts")))
-    out = (_explode_windows(per_bucket, grid, "j", span)
-           .groupBy(*keys, "k")
-           .agg(*[F.first(c).alias(c) for c in extra],
-                F.max_by("value", "last_ts").alias("value")))
-    return (out.filter(usable(F.col("value")))
-               .withColumn("eval_ts", grid.instant(F.col("k"))))
+                       F.max_by("value", "ts").alias("value")))
+    # A bucket's value holds until the next bucket with a sample, so each instant is made once.
+    until = F.coalesce(F.lead("j").over(Window.partitionBy(*keys).orderBy("j")) - 1, F.lit(grid.last_index))
+    lo, hi = F.greatest(F.col("j"), F.lit(0)), F.least(F.col("j") + F.lit(span - 1), "until", F.lit(grid.last_index))
+    return (per_bucket.withColumn("until", until)
+                      .filter(usable(F.col("value")) & (lo <= hi))
+                      .select(*keys, F.explode(F.sequence(lo, hi)).alias("k"), *extra, "value")
+                      .withColumn("eval_ts", grid.instant(F.col("k"))))
 
 
 def bucket_stats(parsed: DataFrame, grid: Grid, keys: Sequence[str] = SERIES,
@@ -164,16 +166,17 @@ def window_stats(stats: DataFrame, grid: Grid, window_us: int, keys: Sequence[st
     """Combine bucket partials into trailing windows ``(t - window, t]`` per series and instant.
 
     Consecutive samples in neighbouring buckets form a pair only when both buckets lie inside
-    the window; that cross-bucket reset is attached to the later bucket."""
+    the window; that cross-bucket reset is attached to the later bucket. A window of one step is
+    its bucket."""
     keys = list(keys)
     span = _span(grid, window_us)
-    if span > 1:
-        w = Window.partitionBy(*keys).orderBy("j")
-        stats = (stats.withColumn("pj", F.lag("j").over(w))
-                      .withColumn("cross", F.when(F.col("first_v") < F.lag("last_v").over(w),
-                                                  F.lag("last_v").over(w)).otherwise(F.lit(0.0))))
-    else:
-        stats = stats.withColumn("pj", F.lit(None).cast("long")).withColumn("cross", F.lit(0.0))
+    if span == 1:
+        return (stats.filter(F.col("j").between(0, grid.last_index)).withColumnRenamed("j", "k")
+                     .withColumn("eval_ts", grid.instant(F.col("k"))))
+    w = Window.partitionBy(*keys).orderBy("j")
+    stats = (stats.withColumn("pj", F.lag("j").over(w))
+                  .withColumn("cross", F.when(F.col("first_v") < F.lag("last_v").over(w),
+                                              F.lag("last_v").over(w)).otherwise(F.lit(0.0))))
     rows = _explode_windows(stats, grid, "j", span)
     cross_in = F.when(F.col("pj") >= F.col("k") - F.lit(span - 1), F.col("cross")).otherwise(0.0)
     out = (rows.groupBy(*keys, "k")

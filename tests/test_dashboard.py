@@ -1,7 +1,6 @@
 """Dashboard refresh: the long-form table holds exactly the values of every panel."""
 
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 

@@ -7,7 +7,6 @@ microseconds through the UTC session zone, which keeps their digits.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import label
 from ..grid import MICROS, Grid
-from ..session import checkpoint_root
+from ..session import scratch_path
+from ..sources.stored import read_stored
 from . import series as S
 from .vectors import histogram_quantiles, le_value
 
@@ -57,18 +58,16 @@ class Evaluator:
         return self
 
     def materialize(self) -> "Evaluator":
-        """Compute the shared instant vector and bucket statistics once and store them in the
-        checkpoint folder. Both hold at most one row per series and minute, far less than the
-        raw samples, and every measure of the job is then cut from the stored copies."""
-        sc = self.samples.sparkSession.sparkContext
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(checkpoint_root(self.samples.sparkSession))
-        if self.instant_set:
-            key = ("instant", tuple(sorted(set(self.instant_set))))
-            self._cache[key] = self.instant(self.instant_set).checkpoint(eager=True)
-        if self.range_set:
-            key = ("stats", tuple(sorted(set(self.range_set))))
-            self._cache[key] = self.stats(self.range_set).checkpoint(eager=True)
+        """Compute the shared instant vector and bucket statistics once and store them below the
+        checkpoint root. Both hold at most one row per series and minute, far less than the
+        raw samples. They lie in a folder for each metric, so a measure reads only its own."""
+        for kind, metrics, make in (("instant", self.instant_set, self.instant), ("stats", self.range_set, self.stats)):
+            if metrics:
+                made = make(metrics)
+                path = scratch_path(self.samples.sparkSession, f"shared-{kind}")
+                made.write.partitionBy("metric").parquet(path)
+                stored = read_stored(self.samples.sparkSession, path, made.schema)
+                self._cache[kind, tuple(sorted(set(metrics)))] = stored.select(*made.columns)
         return self
 
     def _parsed(self, metrics: Sequence[str]) -> DataFrame:

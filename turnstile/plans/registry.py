@@ -45,7 +45,7 @@ JOBS = {
     "series_set_ops": metrics.series_set_ops,
     "cumulative_quantiles": metrics.cumulative_quantiles,
     "pod_service_map": metrics.pod_service_map,
-    "top_blocked": metrics.top_blocked,
+    "top_blocked": reports.top_blocked,
     "request_rate": reports.request_rate,
     "mean_latency": reports.mean_latency,
     "latency_quantiles": reports.latency_quantiles,

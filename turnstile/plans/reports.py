@@ -3,16 +3,18 @@ history at every minute. Rates are taken per series before any sum."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import band, full_match, label, lookup, safe_div, usable
 from ..operators.panels import Evaluator, Measure, by_labels, panel, quantile_panel
+from ..operators.series import is_counter
 from ..session import scratch_path
 from .common import sample_grid, samples
-from .metrics import POD_SERVICE_CAPTURE, SIX_SERVICE_POD, SIX_SERVICES, pod_service, top_blocked
+from .metrics import POD_SERVICE_CAPTURE, SIX_SERVICE_POD, SIX_SERVICES, pod_service
 
 HTTP = "http_server_requests_seconds"
 
@@ -21,6 +23,14 @@ def evaluator(spark: SparkSession, data_dir: str) -> Evaluator:
     return Evaluator(samples(spark, data_dir), sample_grid(spark, data_dir))
 
 
+def over_samples(view: Callable[[Evaluator], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """A panel as a job over a data folder. ``view`` takes an evaluator, which panels may share."""
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return view(evaluator(spark, data_dir))
+    job.__name__, job.__doc__, job.view = view.__name__, view.__doc__, view
+    return job
+
+
 def eq(name: str, value: str):
     return lambda labels: label(labels, name) == value
 
@@ -46,18 +56,18 @@ def pct(num: str, den: str) -> Column:
     return F.lit(100.0) * safe_div(F.col(num), F.col(den))
 
 
-def request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def request_rate(ev: Evaluator) -> DataFrame:
     """Requests per second per application and per Python service over one minute."""
-    ev = evaluator(spark, data_dir)
     app = panel(ev, [Measure("rps", f"{HTTP}_count", "rate", 60)], {"name": by_labels("application")["application"]})
     svc = panel(ev, [Measure("rps", "http_requests_total", "rate", 60)], {"name": by_labels("service")["service"]})
     return (app.select("eval_ts", F.lit("application").alias("family"), "name", "rps")
                .unionByName(svc.select("eval_ts", F.lit("service").alias("family"), "name", "rps")))
 
 
-def mean_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def mean_latency(ev: Evaluator) -> DataFrame:
     """Mean server response time across all applications per minute."""
-    ev = evaluator(spark, data_dir)
     p = panel(ev, [Measure("num", f"{HTTP}_sum", "rate", 60), Measure("den", f"{HTTP}_count", "rate", 60)], {})
     return (p.filter(F.col("num").isNotNull() & F.col("den").isNotNull())
              .select("eval_ts", safe_div(F.col("num"), F.col("den")).alias("mean_seconds")))
@@ -73,18 +83,18 @@ def _merge_by_instant(parts: list[DataFrame], keys: list[str], cols: list[str])
     return rows.groupBy(*keys).agg(*[F.max(c).alias(c) for c in cols])
 
 
-def latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def latency_quantiles(ev: Evaluator) -> DataFrame:
     """p95 and p99 server latency and p95 of the Python request histogram per minute."""
-    ev = evaluator(spark, data_dir)
     server = quantile_panel(ev, f"{HTTP}_bucket", "rate", 60, {}, {"server_p95": 0.95, "server_p99": 0.99})
     python = quantile_panel(ev, "http_request_duration_seconds_bucket", "rate", 60, {}, {"python_p95": 0.95})
     out = _merge_by_instant([server, python], ["k", "eval_ts"], ["server_p95", "server_p99", "python_p95"])
     return out.select("eval_ts", "server_p95", "server_p99", "python_p95")
 
 
-def http_error_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def http_error_pct(ev: Evaluator) -> DataFrame:
     """Share of 4xx and 5xx responses among all server requests, in percent."""
-    ev = evaluator(spark, data_dir)
     m = f"{HTTP}_count"
     p = panel(ev, [Measure("total", m, "rate", 60),
                    Measure("c4", m, "rate", 60, matches("status", "4..")),
@@ -92,26 +102,26 @@ def http_error_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("eval_ts", pct("c4", "total").alias("pct_4xx"), pct("c5", "total").alias("pct_5xx"))
 
 
-def heap_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def heap_usage(ev: Evaluator) -> DataFrame:
     """Used and maximum JVM heap per application."""
-    ev = evaluator(spark, data_dir)
     heap = eq("area", "heap")
     p = panel(ev, [Measure("used_bytes", "jvm_memory_used_bytes", where=heap),
                    Measure("max_bytes", "jvm_memory_max_bytes", where=heap)], by_labels("application"))
     return p.select("eval_ts", "application", "used_bytes", "max_bytes")
 
 
-def gc_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def gc_activity(ev: Evaluator) -> DataFrame:
     """GC pauses per second and pause seconds per second per application."""
-    ev = evaluator(spark, data_dir)
     p = panel(ev, [Measure("pauses_per_s", "jvm_gc_pause_seconds_count", "rate", 60),
                    Measure("pause_s_per_s", "jvm_gc_pause_seconds_sum", "rate", 60)], by_labels("application"))
     return p.select("eval_ts", "application", "pauses_per_s", "pause_s_per_s")
 
 
-def live_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def live_threads(ev: Evaluator) -> DataFrame:
     """Live JVM threads per application."""
-    ev = evaluator(spark, data_dir)
     p = panel(ev, [Measure("threads", "jvm_threads_live_threads")], by_labels("application"))
     return p.select("eval_ts", "application", "threads")
 
@@ -119,18 +129,18 @@ def live_threads(spark: SparkSession, data_dir: str) -> DataFrame:
 TICKETING_NS = eq("namespace", "ticketing")
 
 
-def pod_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def pod_usage(ev: Evaluator) -> DataFrame:
     """CPU cores and working-set memory per pod of the ticketing namespace (container rows)."""
-    ev = evaluator(spark, data_dir)
     w = both(TICKETING_NS, nonempty("container"))
     p = panel(ev, [Measure("cpu_cores", "container_cpu_usage_seconds_total", "rate", 60, w),
                    Measure("memory_bytes", "container_memory_working_set_bytes", where=w)], by_labels("pod"))
     return p.select("eval_ts", "pod", "cpu_cores", "memory_bytes")
 
 
-def replica_status(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def replica_status(ev: Evaluator) -> DataFrame:
     """Current, desired and maximum replicas per autoscaler."""
-    ev = evaluator(spark, data_dir)
     h = "kube_horizontalpodautoscaler"
     p = panel(ev, [Measure("current", f"{h}_status_current_replicas", where=TICKETING_NS),
                    Measure("desired", f"{h}_status_desired_replicas", where=TICKETING_NS),
@@ -139,9 +149,9 @@ def replica_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("eval_ts", "autoscaler", "current", "desired", "max_replicas")
 
 
-def node_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def node_capacity(ev: Evaluator) -> DataFrame:
     """Allocatable capacity per node pool, and Ready node series counts."""
-    ev = evaluator(spark, data_dir)
     alloc = panel(ev, [Measure("value", "karpenter_nodes_allocatable")], {"pool": by_labels("node_pool")["node_pool"]})
     ready = both(eq("condition", "Ready"), eq("status", "true"))
     cond = ev.vector(Measure("r", "kube_node_status_condition", where=ready), [])
@@ -155,9 +165,9 @@ def node_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.unionByName(s).unionByName(t)
 
 
-def cpu_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def cpu_utilization(ev: Evaluator) -> DataFrame:
     """Pod CPU use as a percentage of its CPU request and limit."""
-    ev = evaluator(spark, data_dir)
     cpu = both(TICKETING_NS, eq("resource", "cpu"))
     p = panel(ev, [Measure("used", "container_cpu_usage_seconds_total", "rate", 60,
                            both(TICKETING_NS, nonempty("container"))),
@@ -168,9 +178,9 @@ def cpu_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
                     pct("used", "lim").alias("pct_of_limit"))
 
 
-def memory_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def memory_utilization(ev: Evaluator) -> DataFrame:
     """Pod working-set memory as a percentage of its memory request and limit."""
-    ev = evaluator(spark, data_dir)
     mem = both(TICKETING_NS, eq("resource", "memory"))
     p = panel(ev, [Measure("used", "container_memory_working_set_bytes",
                            where=both(TICKETING_NS, nonempty("container"))),
@@ -195,16 +205,17 @@ def service_cpu(ev: Evaluator) -> DataFrame:
                               where=both(_service_pods, eq("resource", "cpu")))], group)
 
 
-def service_cpu_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def service_cpu_utilization(ev: Evaluator) -> DataFrame:
     """CPU use over request for the six request-serving services."""
-    p = service_cpu(evaluator(spark, data_dir))
+    p = service_cpu(ev)
     p = p.filter(F.col("used").isNotNull() & F.col("req").isNotNull())
     return p.select("eval_ts", "service", pct("used", "req").alias("pct"))
 
 
-def ready_pods(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def ready_pods(ev: Evaluator) -> DataFrame:
     """Available replicas per deployment of the six request-serving services."""
-    ev = evaluator(spark, data_dir)
     w = both(TICKETING_NS, lambda labels: label(labels, "deployment").isin(SIX_SERVICES))
     p = panel(ev, [Measure("available", "kube_deployment_status_replicas_available", where=w)],
               by_labels("deployment"))
@@ -214,9 +225,9 @@ def ready_pods(spark: SparkSession, data_dir: str) -> DataFrame:
 CONNECTION_BANDS = [(40, "yellow"), (50, "orange"), (55, "red"), (60, "dark-red")]
 
 
-def database_health(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def database_health(ev: Evaluator) -> DataFrame:
     """Database CPU, banded connections and read/write latency per instance."""
-    ev = evaluator(spark, data_dir)
     p = panel(ev, [Measure("cpu", "aws_rds_cpuutilization_average"),
                    Measure("connections", "aws_rds_database_connections_average"),
                    Measure("read_latency", "aws_rds_read_latency_average"),
@@ -227,9 +238,9 @@ def database_health(spark: SparkSession, data_dir: str) -> DataFrame:
                     "read_latency", "write_latency")
 
 
-def cache_health(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def cache_health(ev: Evaluator) -> DataFrame:
     """Cache engine CPU, connections and inbound bytes per second per cluster."""
-    ev = evaluator(spark, data_dir)
     p = panel(ev, [Measure("cpu", "aws_elasticache_engine_cpuutilization_average"),
                    Measure("connections", "aws_elasticache_curr_connections_average"),
                    Measure("bytes_in_per_s", "aws_elasticache_network_bytes_in_sum", "rate", 60)],
@@ -237,9 +248,9 @@ def cache_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("eval_ts", "cluster", "cpu", "connections", "bytes_in_per_s")
 
 
-def queue_health(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def queue_health(ev: Evaluator) -> DataFrame:
     """Visible backlog per queue; deleted and received counts for ticket queues."""
-    ev = evaluator(spark, data_dir)
     ticket = matches("dimension_QueueName", "ticket.*")
     p = panel(ev, [Measure("visible", "aws_sqs_approximate_number_of_messages_visible_average"),
                    Measure("deleted", "aws_sqs_number_of_messages_deleted_sum", where=ticket),
@@ -251,9 +262,9 @@ def queue_health(spark: SparkSession, data_dir: str) -> DataFrame:
 THROTTLE_STATES = {100.0: "NORMAL", 75.0: "CAUTION", 50.0: "WARNING", 25.0: "CRITICAL", 0.0: "STOP"}
 
 
-def waiting_room_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def waiting_room_pressure(ev: Evaluator) -> DataFrame:
     """Lowest waiting-room DB throttle level with its state, and peak DB connections."""
-    ev = evaluator(spark, data_dir)
     wr = eq("application", "waiting-room-service")
     p = panel(ev, [Measure("throttle", "waiting_room_db_throttle_percent", where=wr, op="min"),
                    Measure("max_db_connections", "waiting_room_db_connections", where=wr, op="max")], {})
@@ -261,18 +272,18 @@ def waiting_room_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
                     "max_db_connections")
 
 
-def admission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def admission_rate(ev: Evaluator) -> DataFrame:
     """Waiting-room admissions per second (1 m) and per minute (5 m)."""
-    ev = evaluator(spark, data_dir)
     m = "waiting_queue_passed_total"
     p = panel(ev, [Measure("per_second", m, "rate", 60),
                    Measure("per_minute", m, "rate", 300, eq("application", "waiting-room-service"))], {})
     return p.select("eval_ts", "per_second", (F.col("per_minute") * 60).alias("per_minute"))
 
 
-def waiting_users(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def waiting_users(ev: Evaluator) -> DataFrame:
     """Users waiting per replica series and the maximum across replicas."""
-    ev = evaluator(spark, data_dir)
     vec = ev.vector(Measure("u", "waiting_queue_active_users"), [])
     per_pod = vec.groupBy(label(F.col("labels"), "pod").alias("pod"), "k", "eval_ts").agg(
         F.sum("value").alias("users"))
@@ -281,17 +292,17 @@ def waiting_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_pod.join(peak, "k", "left").select("eval_ts", "pod", "users", "max_users")
 
 
-def pool_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def pool_utilization(ev: Evaluator) -> DataFrame:
     """Pool connections in use, pool size and percent in use per exported service."""
-    ev = evaluator(spark, data_dir)
     p = panel(ev, [Measure("in_use", "python_db_pool_in_use"), Measure("size", "python_db_pool_max")],
               by_labels("exported_service"))
     return p.select("eval_ts", "exported_service", "in_use", "size", pct("in_use", "size").alias("pct"))
 
 
-def pool_contention(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def pool_contention(ev: Evaluator) -> DataFrame:
     """p95 wait for a pooled connection and timeouts over five minutes per exported service."""
-    ev = evaluator(spark, data_dir)
     g = by_labels("exported_service")
     wait = quantile_panel(ev, "python_db_pool_acquire_wait_seconds_bucket", "rate", 300, g, {"wait_p95": 0.95})
     tmo = panel(ev, [Measure("timeouts", "python_db_pool_acquire_timeout_total", "increase", 300)], g)
@@ -299,9 +310,9 @@ def pool_contention(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("eval_ts", "exported_service", "wait_p95", "timeouts")
 
 
-def edge_health(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def edge_health(ev: Evaluator) -> DataFrame:
     """CDN error rates per distribution and load-balancer response time per target group."""
-    ev = evaluator(spark, data_dir)
     cdn = panel(ev, [Measure("err_4xx", "aws_cloudfront_4xx_error_rate_average"),
                      Measure("err_5xx", "aws_cloudfront_5xx_error_rate_average"),
                      Measure("err_403", "aws_cloudfront_403_error_rate_average")],
@@ -316,9 +327,9 @@ def edge_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.unionByName(b)
 
 
-def seat_lock_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def seat_lock_outcomes(ev: Evaluator) -> DataFrame:
     """Seat-lock attempts, successes and failures per second with their percentages."""
-    ev = evaluator(spark, data_dir)
     m = "seat_lock_attempts_total"
     p = panel(ev, [Measure("attempts", m, "rate", 60),
                    Measure("successes", m, "rate", 60, eq("result", "success")),
@@ -328,9 +339,9 @@ def seat_lock_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
                     pct("failures", "attempts").alias("failure_pct"))
 
 
-def booking_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def booking_flow(ev: Evaluator) -> DataFrame:
     """Bookings requested, confirmed and canceled per second; confirmations in the last hour."""
-    ev = evaluator(spark, data_dir)
     m = "ticket_booking_total"
     p = panel(ev, [Measure("requested", m, "rate", 60, eq("status", "requested")),
                    Measure("confirmed", m, "rate", 60, eq("status", "confirmed")),
@@ -339,9 +350,9 @@ def booking_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("eval_ts", "requested", "confirmed", "canceled", "confirmed_last_hour")
 
 
-def endpoint_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def endpoint_latency(ev: Evaluator) -> DataFrame:
     """Mean, p95 and p99 latency (ms) and request rate of the game service's seat endpoints."""
-    ev = evaluator(spark, data_dir)
     seats = both(eq("application", "game-service"), matches("uri", ".*/seats"))
     p = panel(ev, [Measure("rps", f"{HTTP}_count", "rate", 60, seats),
                    Measure("sum", f"{HTTP}_sum", "rate", 60, seats)], {})
@@ -374,19 +385,21 @@ def _firewall_levels(ev: Evaluator, kind: str, window_s: int) -> DataFrame:
     return a.unionByName(b)
 
 
-def firewall_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def firewall_totals(ev: Evaluator) -> DataFrame:
     """Blocked and counted firewall requests summed over five minutes, per rule and per ACL."""
-    return _firewall_levels(evaluator(spark, data_dir), "sum_over", 300)
+    return _firewall_levels(ev, "sum_over", 300)
 
 
-def firewall_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def firewall_peaks(ev: Evaluator) -> DataFrame:
     """The same two levels summing each series' ten-minute peak."""
-    return _firewall_levels(evaluator(spark, data_dir), "max_over", 600)
+    return _firewall_levels(ev, "max_over", 600)
 
 
-def firewall_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def firewall_rates(ev: Evaluator) -> DataFrame:
     """Allowed, blocked and counted per second per ACL (1 m); blocked per second per rule (5 m)."""
-    ev = evaluator(spark, data_dir)
     w = "aws_wafv2_"
     acl = panel(ev, [Measure("allowed", f"{w}allowed_requests_sum", "rate", 60),
                      Measure("blocked", f"{w}blocked_requests_sum", "rate", 60),
@@ -401,9 +414,20 @@ def firewall_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.unionByName(b)
 
 
-def service_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+@over_samples
+def top_blocked(ev: Evaluator) -> DataFrame:
+    """The twenty firewall series with the most blocked requests at each minute."""
+    blocked = ev.vector(Measure("blocked", "aws_wafv2_blocked_requests_sum"), [])
+    first = Window.partitionBy("k").orderBy(F.col("value").desc(), F.map_entries("labels"))
+    ranked = blocked.withColumn("rank", F.row_number().over(first)).filter(F.col("rank") <= 20)
+    return ranked.select("eval_ts", F.col("rank").cast("int").alias("rank"),
+                         label(F.col("labels"), "dimension_WebACL").alias("web_acl"),
+                         label(F.col("labels"), "dimension_Rule").alias("rule"), "value")
+
+
+@over_samples
+def service_scorecard(ev: Evaluator) -> DataFrame:
     """Request rate, error share, mean latency and heap use per application and minute."""
-    ev = evaluator(spark, data_dir)
     has_app = nonempty("application")
     p = panel(ev, [Measure("rps", f"{HTTP}_count", "rate", 60, has_app),
                    Measure("err", f"{HTTP}_count", "rate", 60, both(has_app, matches("status", "5.."))),
@@ -436,6 +460,18 @@ PANELS = {
 NOT_LABELS = {"band", "state"}
 
 
+def shared_evaluator(spark: SparkSession, data_dir: str) -> Evaluator:
+    """An evaluator with the values of all gauges and the statistics of all counters and period sums
+    stored once."""
+    ev = evaluator(spark, data_dir)
+    period_sum = F.col("metric").startswith("aws_") & F.col("metric").endswith("_sum")
+    names = ev.samples.select("metric", (is_counter(F.col("metric")) | period_sum).alias("summed"),
+                              (~is_counter(F.col("metric"))).alias("gauge")).distinct().collect()
+    ev.instant_set = tuple(sorted(n["metric"] for n in names if n["gauge"]))
+    ev.range_set = tuple(sorted(n["metric"] for n in names if n["summed"]))
+    return ev.materialize()
+
+
 def panel_fields(df: DataFrame) -> list[str]:
     return [c for c, t in df.dtypes if t == "double"]
 
@@ -457,8 +493,9 @@ def refresh_dashboards(spark: SparkSession, data_dir: str, root: str,
     """Recompute every panel (or the given ones) over the whole sample history into one new
     table under ``root`` (partitioned by panel), and return that table and all panel fields. Each
     call writes a fresh table, so a dashboard reads one consistent refresh while the next one is
-    built."""
-    frames = {name: job(spark, data_dir) for name, job in (panels or PANELS).items()}
+    built. All panels are cut from one pass over the samples."""
+    ev = shared_evaluator(spark, data_dir)
+    frames = {name: job.view(ev) for name, job in (panels or PANELS).items()}
     points = reduce(DataFrame.unionByName, [panel_points(name, df) for name, df in frames.items()])
     points.write.partitionBy("panel").mode("errorifexists").parquet(root)
     stored = spark.read.schema(points.schema).parquet(root)

@@ -6,13 +6,13 @@ returns the sink's content."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..grid import MICROS
 from ..session import scratch_path
 from ..sources.outbox import write_outbox
+from ..sources.stored import read_stored
 from ..sources.tables import SPECS, table_path
 from ..streaming.alerts import TransitionSink
 from ..streaming.common import Heartbeat, drain_and_close, file_stream
@@ -81,6 +81,10 @@ def stream_alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(sink.out).select("alertname", "labels", "eval_ts", "state")
 
 
+ACCEPTED_SCHEMA = ("cache_key string, poll_ts timestamp, alertname string, severity string, service string, "
+                   "priority string")
+
+
 def stream_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert triage over a stream of polls with per-key cooldown state; payloads go to the
     outbox at most once and accepted alerts to a table."""
@@ -94,10 +98,9 @@ def stream_triage(spark: SparkSession, data_dir: str) -> DataFrame:
         write_outbox(TP.outbox_rows(TP.incidents(batch, analyses)), outbox_path)
         rows = batch.select("cache_key", "poll_ts", F.col("name").alias("alertname"), "severity",
                             "service", "priority")
-        existing = _read(spark, accepted_path)
-        if existing is not None:
-            rows = rows.join(existing.select("cache_key", "poll_ts"), ["cache_key", "poll_ts"], "left_anti")
-        rows.write.mode("append").parquet(accepted_path)
+        # A batch replayed after a stop replaces what it wrote before.
+        (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(accepted_path))
         batch.unpersist()
 
     out = triage_stream(polls)
@@ -106,11 +109,4 @@ def stream_triage(spark: SparkSession, data_dir: str) -> DataFrame:
         return out.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/checkpoint")
 
     drain_and_close(build, hb, end)
-    return spark.read.parquet(accepted_path)
-
-
-def _read(spark: SparkSession, path: str):
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return read_stored(spark, accepted_path, f"{ACCEPTED_SCHEMA}, batch_id long").drop("batch_id")

@@ -1,6 +1,6 @@
 """Continuous alert-rule evaluation: pending, firing and resolved transitions.
 
-Each micro-batch appends its samples to a history table, advances the event-time watermark
+Each micro-batch appends its samples to a history table kept by hour, advances the event-time watermark
 (largest event time seen minus the delay) and evaluates the rules on the grid instants that
 the watermark closed. Rule state only reaches back the longest hold time, so each batch
 evaluates the new instants plus that margin over the samples of that range alone, and emits
@@ -18,6 +18,7 @@ from ..grid import MINUTE, Grid
 from ..operators.panels import Evaluator
 from .common import HEARTBEAT
 
+HOUR_US = 60 * MINUTE
 LOOKBACK_US = 15 * MINUTE  # longest window of any rule (10 min) plus margin
 
 
@@ -60,8 +61,9 @@ class TransitionSink:
         spark = batch.sparkSession
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         data = batch.filter(~F.col(HEARTBEAT)).drop(HEARTBEAT)
-        data.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .partitionBy("batch_id").parquet(self.history)
+        data.withColumn("batch_id", F.lit(batch_id)) \
+            .withColumn("hour", F.floor(F.unix_micros("ts") / HOUR_US)).write.mode("overwrite") \
+            .partitionBy("batch_id", "hour").parquet(self.history)
         seen = batch.agg(F.max(F.unix_micros("ts")).alias("all"),
                          F.max(F.when(~F.col(HEARTBEAT), F.unix_micros("ts"))).alias("real"),
                          F.min(F.when(~F.col(HEARTBEAT), F.unix_micros("ts"))).alias("low")).first()
@@ -85,10 +87,11 @@ class TransitionSink:
             first_new = (low // MINUTE * MINUTE) if prev_closed is None else prev_closed + MINUTE
             start = max(low // MINUTE * MINUTE, first_new - self.hold_max_us - MINUTE)
             grid = Grid(start, closed, MINUTE)
-            hist = spark.read.parquet(self.history).drop("batch_id")
-            hist = hist.filter((F.unix_micros("ts") > F.lit(start - LOOKBACK_US))
-                               & (F.unix_micros("ts") <= F.lit(closed)))
-            states = self.evaluate(Evaluator(hist, grid))
+            since = start - LOOKBACK_US
+            hist = spark.read.parquet(self.history).filter(
+                F.col("hour").between(since // HOUR_US, closed // HOUR_US)
+                & (F.col("ts") > F.timestamp_micros(F.lit(since))) & (F.col("ts") <= F.timestamp_micros(F.lit(closed))))
+            states = self.evaluate(Evaluator(hist.drop("batch_id", "hour"), grid))
             tr = transitions(states, grid.last_index)
             new = tr.filter(F.col("k") >= (first_new - start) // MINUTE)
             new.select("alertname", "labels", grid.instant(F.col("k")).alias("eval_ts"), "state") \

@@ -27,9 +27,10 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="turnstile-ckpt-"))
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="turnstile-ckpt-")).getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
     yield session
 
 

@@ -134,13 +134,10 @@ def cumulative_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """p50, p95 and p99 of every server histogram from its cumulative buckets each minute."""
     grid = sample_grid(spark, data_dir)
     rows = S.parse_samples(S.metric_filter(samples(spark, data_dir), "http_server_requests_seconds_bucket"))
-    inst = S.instant_values(rows, grid)
-    hist = inst.select(F.to_json(_without_le(F.col("labels"))).alias("hkey"),
-                       _without_le(F.col("labels")).alias("hlabels"), "k", "eval_ts",
-                       V.le_value(F.col("labels")).alias("le"), "value")
+    hist = S.instant_values(rows, grid).select(F.to_json(_without_le(F.col("labels"))).alias("hkey"), "k", "eval_ts",
+                                               V.le_value(F.col("labels")).alias("le"), "value")
     q = V.histogram_quantiles(hist, ["hkey", "k", "eval_ts"], {"p50": 0.5, "p95": 0.95, "p99": 0.99})
-    names = hist.select("hkey", "hlabels").groupBy("hkey").agg(F.first("hlabels").alias("labels"))
-    return q.join(names, "hkey").select("labels", "eval_ts", "p50", "p95", "p99")
+    return q.select(F.from_json("hkey", "map<string,string>").alias("labels"), "eval_ts", "p50", "p95", "p99")
 
 
 def pod_service(pod) -> F.Column:

@@ -23,6 +23,7 @@ def known(docs):
 OPERATORS = {
     "pieces": lambda d: pieces.decode_ids(pieces.encode_texts(d, model()), model()),
     "rules": line_rules.judge_documents,
+    "shared lines": line_rules.remove_shared_lines,
     "fingerprints": fingerprints.fingerprint_texts,
     "successors": fingerprints.compare_with_successors,
     "secrets": secret_scan.scan_texts,

@@ -42,6 +42,11 @@ def repeated_window_words(words: Words) -> np.ndarray:
     return covered[words.bounds[1:]] - covered[words.bounds[:-1]]
 
 
+def plain_line(words: list[bytes]) -> bytes:
+    """A line in lower case with single spaces, from its words."""
+    return b" ".join(words).decode("utf-8").lower().encode()
+
+
 def line_facts(text: str) -> tuple[int, int, int, list[int], list[int]]:
     """Code points in words, symbols, repeated lines, and the hash and words of each distinct
     normalised line."""
@@ -55,14 +60,30 @@ def line_facts(text: str) -> tuple[int, int, int, list[int], list[int]]:
             continue
         repeated += line in seen
         seen.add(line)
-        plain = b" ".join(words).decode("utf-8").lower().encode()
-        key = int.from_bytes(hashlib.blake2b(plain, digest_size=8).digest(), "little", signed=True)
+        key = int.from_bytes(hashlib.blake2b(plain_line(words), digest_size=8).digest(), "little", signed=True)
         lines[key] = lines.get(key, 0) + len(words)
     return len(text) - spaces, symbols, repeated, list(lines), list(lines.values())
 
 
+def without_lines(text: str, doomed: set[int]) -> str:
+    """``text`` without every line whose place among its distinct normalised lines is in ``doomed``.
+    Lines without words stay."""
+    places, left = {}, []
+    for line in text.split("\n"):
+        words = line.encode("utf-8", "replace").split()
+        if not words or places.setdefault(plain_line(words), len(places)) not in doomed:
+            left.append(line)
+    return "\n".join(left)
+
+
+def row_ref(key: str, host: str, text: str) -> F.Column:
+    """A hash that finds a row again; the same for repeated rows."""
+    return F.xxhash64(key, host, F.col(host).isNull(), text)
+
+
 def text_facts(docs: DataFrame, key: str = "doc_id", host: str = "source", text: str = "text") -> DataFrame:
-    """Facts of every whole text with its distinct normalised lines; null counts as empty."""
+    """Facts of every whole text with its distinct normalised lines and the row's ``ref``; null counts
+    as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -75,12 +96,14 @@ def text_facts(docs: DataFrame, key: str = "doc_id", host: str = "source", text:
                     *(batch.column(i).slice(at, len(texts)) for i in (0, 1)),
                     pa.array(np.diff(words.bounds)), pa.array(chars, pa.int64()), pa.array(symbols, pa.int64()),
                     pa.array(repeated, pa.int64()), pa.array(repeated_window_words(words)),
-                    pa.array(lines, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int64()))],
-                    [key, "host", *FACTS, "lines", "line_words"])
+                    pa.array(lines, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int64())),
+                    batch.column(3).slice(at, len(texts))],
+                    [key, "host", *FACTS, "lines", "line_words", "ref"])
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = f"`{key}` {kind}, host string, {', '.join(f'{f} long' for f in FACTS)}, lines array<long>, line_words array<long>"
-    return docs.select(key, F.col(host).cast("string").alias("host"), F.col(text).cast("string")).mapInArrow(run, schema)
+    schema = f"`{key}` {kind}, host string, {', '.join(f'{f} long' for f in FACTS)}, lines array<long>, line_words array<long>, ref long"
+    return docs.select(key, F.col(host).cast("string").alias("host"), F.col(text).cast("string"),
+                       row_ref(key, host, text).alias("ref")).mapInArrow(run, schema)
 
 
 def base_failed() -> F.Column:
@@ -88,6 +111,22 @@ def base_failed() -> F.Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
+def judged_rows(docs: DataFrame, key: str, host: str, text: str, max_documents: int, min_left: float) -> DataFrame:
+    """The columns of ``judge_documents`` with ``ref`` and ``doomed``, the places of the removed lines
+    among the distinct lines of the text."""
+    facts = staged(text_facts(docs, key, host, text).withColumn("row", F.monotonically_increasing_id()), "line-facts")
+    lines = (facts.select("row", "host", F.posexplode(F.arrays_zip("lines", "line_words")).alias("place", "line"))
+             .select("row", "place", F.xxhash64("host", "line.lines").alias("line"), F.col("line.line_words").alias("words")))
+    frequent = lines.groupBy("line").agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents)
+    removed = (lines.join(frequent.select("line"), "line").groupBy("row")
+               .agg(F.sum("words").alias("removed_words"), F.collect_list("place").alias("doomed")))
+    left = F.col("n_words") - F.col("removed_words")
+    return (facts.drop("lines", "line_words").join(removed, "row", "left").drop("row")
+            .withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
+            .withColumn("base_failed", base_failed())
+            .withColumn("kept", ~F.col("base_failed") & (left >= min_left * F.col("n_words"))))
+
+
 def judge_documents(docs: DataFrame, key: str = "doc_id", host: str = "source", text: str = "text",
                     max_documents: int = 20, min_left: float = 0.5) -> DataFrame:
     """Verdict of the quality rules on every row of ``docs``.
@@ -97,14 +136,29 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", host: str = "source",
     ``min_left`` of their words. Rows without a host share one host; a null text has no words and
     fails; repeated rows count as documents of their own; further columns are ignored.
     """
-    facts = staged(text_facts(docs, key, host, text).withColumn("row", F.monotonically_increasing_id()), "line-facts")
-    lines = (facts.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
-             .select("row", F.xxhash64("host", "line.lines").alias("line"), F.col("line.line_words").alias("words")))
-    frequent = lines.groupBy("line").agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents)
-    removed = (lines.join(frequent.select("line"), "line").groupBy("row")
-               .agg(F.sum("words").alias("removed_words")))
-    left = F.col("n_words") - F.col("removed_words")
-    return (facts.drop("lines", "line_words").join(removed, "row", "left").drop("row")
-            .withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
-            .withColumn("base_failed", base_failed())
-            .withColumn("kept", ~F.col("base_failed") & (left >= min_left * F.col("n_words"))))
+    return judged_rows(docs, key, host, text, max_documents, min_left).drop("ref", "doomed")
+
+
+def remove_shared_lines(docs: DataFrame, key: str = "doc_id", host: str = "source", text: str = "text",
+                        max_documents: int = 20, min_left: float = 0.5, verdict: str = "verdict") -> DataFrame:
+    """Every row of ``docs`` with its columns, its whole text without the lines that ``judge_documents``
+    counts as removed, and that function's columns as the struct ``verdict``.
+
+    The rows where ``verdict.kept`` is true are the cleaned corpus. All other lines stay as they are,
+    and so does a null text.
+    """
+
+    @F.arrow_udf("string")
+    def cleaned(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, doomed in batches:
+            yield pa.array([None if d is None else without_lines(t.as_py(), set(d)) for t, d in zip(texts, doomed.to_pylist(), strict=True)],
+                           pa.string())
+
+    judged = judged_rows(docs, key, host, text, max_documents, min_left)
+    facts = F.struct(*(c for c in judged.columns if c not in ("ref", "doomed")))
+    found = judged.select(F.col("ref").alias("_ref"), facts.alias("_verdict"), F.col("doomed").alias("_doomed")).dropDuplicates(["_ref"])
+    # Only texts that lose lines are sent to Python.
+    changed = cleaned(F.when(F.col("_doomed").isNotNull(), F.col(text).cast("string")), F.col("_doomed"))
+    return (docs.withColumn("_ref", row_ref(key, host, text)).join(found, "_ref", "left")
+            .withColumn(text, F.coalesce(changed, F.col(text).cast("string"))).withColumn(verdict, F.col("_verdict"))
+            .select(*docs.columns, *([] if verdict in docs.columns else [verdict])))

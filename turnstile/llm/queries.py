@@ -50,8 +50,10 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality rules with the documents of a source as those of a host."""
-    return line_rules.judge_documents(read(spark, data_dir, "documents"))
+    """Quality rules with the documents of a source as those of a host, and the digest of each text
+    without the lines that they share."""
+    cleaned = line_rules.remove_shared_lines(read(spark, data_dir, "documents"))
+    return cleaned.select("verdict.*", F.sha2("text", 256).alias("cleaned_sha256"))
 
 
 def successor_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

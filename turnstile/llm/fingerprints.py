@@ -23,7 +23,7 @@ from .words import WordHasher, Words, mix, text_blocks
 
 ship_by_value(__name__)
 
-SAMPLES = 64
+SAMPLES = 112
 # Distinct weighted words, or words of texts, whose samples are worked on at once.
 ROWS = 16_384
 

@@ -115,10 +115,17 @@ def judged_rows(docs: DataFrame, key: str, host: str, text: str, max_documents:
     """The columns of ``judge_documents`` with ``ref`` and ``doomed``, the places of the removed lines
     among the distinct lines of the text."""
     facts = staged(text_facts(docs, key, host, text).withColumn("row", F.monotonically_increasing_id()), "line-facts")
-    lines = (facts.select("row", "host", F.posexplode(F.arrays_zip("lines", "line_words")).alias("place", "line"))
-             .select("row", "place", F.xxhash64("host", "line.lines").alias("line"), F.col("line.line_words").alias("words")))
-    frequent = lines.groupBy("line").agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents)
-    removed = (lines.join(frequent.select("line"), "line").groupBy("row")
+    # Rows without a key are documents of their own.
+    document = F.xxhash64(key, F.when(F.col(key).isNull(), F.col("row")), F.col(key).isNull())
+    lines = (facts.select("row", document.alias("document"), "host", F.posexplode(F.arrays_zip("lines", "line_words")).alias("place", "line"))
+             .select("row", "document", "place", F.xxhash64("host", "line.lines").alias("line"), F.col("line.line_words").alias("words")))
+    # Only lines on enough rows can be on enough documents. Their rows are stored, so that one very
+    # common line is counted in many tasks.
+    common = lines.groupBy("line").agg(F.count("*").alias("rows")).where(F.col("rows") > max_documents)
+    held = staged(lines.join(common.select("line"), "line"), "common-lines")
+    frequent = (held.select("line", "document").distinct().groupBy("line").agg(F.count("*").alias("documents"))
+                .where(F.col("documents") > max_documents))
+    removed = (held.join(frequent.select("line"), "line").groupBy("row")
                .agg(F.sum("words").alias("removed_words"), F.collect_list("place").alias("doomed")))
     left = F.col("n_words") - F.col("removed_words")
     return (facts.drop("lines", "line_words").join(removed, "row", "left").drop("row")
@@ -134,7 +141,8 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", host: str = "source",
     ``removed_words`` counts the words on lines that more than ``max_documents`` documents of the
     same host hold. ``kept`` is false for documents that fail the base rules or keep less than
     ``min_left`` of their words. Rows without a host share one host; a null text has no words and
-    fails; repeated rows count as documents of their own; further columns are ignored.
+    fails; rows with one key count as one document, each row without a key as one of its own; further
+    columns are ignored.
     """
     return judged_rows(docs, key, host, text, max_documents, min_left).drop("ref", "doomed")
 

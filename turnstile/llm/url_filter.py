@@ -71,8 +71,9 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], key: str = "page_id", u
                 max_training_urls: int = 50_000) -> DataFrame:
     """``key``, ``host``, ``path``, ``rule``, ``score`` and ``verdict`` (allow or block) of every URL.
 
-    The trees learn from about ``max_training_urls`` of the URLs that a rule fits, chosen by hash.
-    ``score`` is their probability of block. Where the rules label none or only one way, there is
+    The trees learn from at most about ``max_training_urls`` of the URLs that a rule fits, chosen by
+    hash: half of them for each verdict, and what one lacks goes to the other. Each is weighted by the
+    URLs it stands for. ``score`` is their probability of block. Where the rules label none or only one way, there is
     nothing to learn: all other URLs are then allowed with score 0. A null URL counts as empty,
     repeated rows are judged alike, and further columns are ignored.
     """
@@ -84,10 +85,13 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], key: str = "page_id", u
     labelled = urls.select("url", verdict.alias("verdict")).where("verdict IS NOT NULL")
     counts = {r["verdict"]: r["count"] for r in labelled.groupBy("verdict").count().collect()}
     if len(counts) == 2:
-        share = min(1.0, max_training_urls / sum(counts.values()))
+        few = min(*counts.values(), max_training_urls // 2)
+        shares = {v: min(1.0, (max_training_urls - few) / n) for v, n in counts.items()}
+        share = F.when(F.col("verdict") == "block", shares["block"]).otherwise(shares["allow"])
         chosen = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < share * 1_000_000
-        training = rows.where(F.col("verdict").isNotNull() & chosen).select("features", (F.col("verdict") == "block").cast("double").alias("label"))
-        model = GBTClassifier(maxIter=20, maxDepth=4, seed=7).fit(training)
+        training = rows.where(F.col("verdict").isNotNull() & chosen).select(
+            "features", (F.col("verdict") == "block").cast("double").alias("label"), (1 / share).alias("weight"))
+        model = GBTClassifier(maxIter=20, maxDepth=4, seed=7, weightCol="weight").fit(training)
         rows = model.transform(rows).withColumn("score", vector_to_array("probability")[1])
     else:
         rows = rows.withColumn("score", F.lit(0.0))

@@ -12,4 +12,5 @@ Every operator takes and returns DataFrames; ``queries`` applies each one to a d
 - ``quality``: attention-based multiple-instance quality classifier.
 - ``language``: language identification with error-correcting output codes.
 - ``mixing``: sources mixed to target weights by pivotal rounding.
+- ``manifest``: Merkle manifest of a table with a witness for every row.
 """

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import (fingerprints, language, line_rules, mixing, near_copies, pieces, quality, secret_scan, token_counts,
-               url_filter)
+from . import (fingerprints, language, line_rules, manifest, mixing, near_copies, pieces, quality, secret_scan,
+               token_counts, url_filter)
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 BASE_SECRETS = ["assign", "access", "hex"]
@@ -101,3 +101,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document."""
     return mixing.mix_sources(read(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle manifest of the documents, one tree for each language, and a check of every row against
+    it. One document in seven is checked with a wrong number of characters, which the check must find."""
+    leaf = lambda n_chars: manifest.row_digest("doc_id", "source", "lang", n_chars, "text")
+    wrong = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    checked = F.when(wrong, leaf(F.col("n_chars") + 1)).otherwise(leaf("n_chars"))
+    rows = manifest.build_manifest(read(spark, data_dir, "documents"), leaf("n_chars"), keep={"checked": checked})
+    return (rows.withColumn("folded_root", manifest.folded_root("checked"))
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("witness", ""), 256).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import (fingerprints, language, line_rules, manifest, mixing, near_copies, pieces, quality, secret_scan,
-               token_counts, url_filter)
+from . import (fingerprints, language, line_rules, manifest, mixing, near_copies, phrases, pieces, quality,
+               secret_scan, token_counts, url_filter)
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 BASE_SECRETS = ["assign", "access", "hex"]
@@ -113,3 +113,8 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return (rows.withColumn("folded_root", manifest.folded_root("checked"))
             .select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("witness", ""), 256).alias("proof_sha256"),
                     "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(read(spark, data_dir, "documents"))

@@ -13,4 +13,6 @@ Every operator takes and returns DataFrames; ``queries`` applies each one to a d
 - ``language``: language identification with error-correcting output codes.
 - ``mixing``: sources mixed to target weights by pivotal rounding.
 - ``manifest``: Merkle manifest of a table with a witness for every row.
+- ``repeats``: passages that stand earlier in the corpus, found by fixed blocks and removed.
+- ``phrases``: phrases whose words occur together more often than apart.
 """

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
 from . import (fingerprints, language, line_rules, manifest, mixing, near_copies, phrases, pieces, quality,
-               secret_scan, token_counts, url_filter)
+               repeats, secret_scan, token_counts, url_filter)
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 BASE_SECRETS = ["assign", "access", "hex"]
@@ -118,3 +118,9 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most."""
     return phrases.mine_phrases(read(spark, data_dir, "documents"))
+
+
+def unrepeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of 20 words that stand earlier in the documents."""
+    return repeats.remove_repeats(read(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

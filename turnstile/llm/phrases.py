@@ -63,6 +63,9 @@ def stretch_suffixes(hasher: WordHasher, texts: pa.Array, shares: int) -> Iterat
         share = ((distinct >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).astype(np.int64)
         bounds = np.searchsorted(share, np.arange(shares + 1))
         one = at[one]
+        # Equal first words side by side take less room on the way.
+        order = np.argsort(share.astype(np.uint64) << np.uint64(40) | words.hashes[one] >> np.uint64(24))
+        one, counts = one[order], counts[order]
         for k in np.flatnonzero(np.diff(bounds)):
             here = slice(bounds[k], bounds[k + 1])
             columns = [words.hashes[one[here] + i].view(np.int64) if i < depth else None for i in range(WORDS)]

@@ -5,8 +5,8 @@ import os
 
 import pytest
 
-from turnstile.llm import (fingerprints, language, line_rules, mixing, near_copies, pieces, quality, secret_scan,
-                           token_counts, url_filter)
+from turnstile.llm import (fingerprints, language, line_rules, manifest, mixing, near_copies, phrases, pieces, quality,
+                           repeats, secret_scan, token_counts, url_filter)
 
 SCHEMA = "doc_id long, text string, source string, lang string, ref long, row long, class string, _rank int, size string"
 LONG = "word " * 60_000 + "x" * 300_000
@@ -32,6 +32,8 @@ OPERATORS = {
     "quality": lambda d: quality.score_quality(d, quality.train_quality(d, d.selectExpr("doc_id", "doc_id % 2 AS quality"))),
     "languages": lambda d: language.identify_languages(d, known(d)),
     "mix": mixing.mix_sources,
+    "manifest": lambda d: manifest.build_manifest(d, manifest.row_digest("doc_id", "text")),
+    "repeats": repeats.remove_repeats,
     "lengths": lambda d: token_counts.encoded_lengths(d, model("byte_bpe_50k.tiktoken")),
 }
 
@@ -63,6 +65,24 @@ def test_url_filter_takes_odd_rows_and_nothing_to_learn(spark):
     assert url_filter.filter_urls(rows.limit(0), {}).count() == 0
 
 
+def test_phrases_of_odd_rows(odd_docs):
+    found = phrases.mine_phrases(odd_docs).collect()
+    assert [(r.lang, r.phrase, r.a, r.n) for r in found] == [("en", "word word word", 59_998, 60_006)]
+    assert phrases.mine_phrases(odd_docs.limit(0)).count() == 0
+
+
+def test_columns_named_like_helpers_keep_their_values(spark):
+    names = ["ref", "row", "rank", "copies", "copy", "found", "verdict", "doomed", "item", "size", "_ref", "_rank", "_copy", "_found"]
+    text = "the quick brown fox jumps over the lazy dog and runs far away from here"
+    docs = spark.createDataFrame([(i, f"{text} {i}" * 3, "a", "en", *(f"{n}{i}" for n in names)) for i in range(6)],
+                                 f"doc_id long, text string, source string, lang string, {', '.join(f'{n} string' for n in names)}")
+    results = [near_copies.drop_near_copies(docs), mixing.take_mix(docs), line_rules.remove_shared_lines(docs, verdict="judged"),
+               language.keep_known_languages(docs, language.train_languages(docs))]
+    for out in results:
+        rows = out.collect()
+        assert rows and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+
+
 def test_dropping_and_mixing_keep_the_columns(odd_docs):
     kept = near_copies.drop_near_copies(odd_docs)
     assert kept.columns == odd_docs.columns

@@ -164,4 +164,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
 def keep_known_languages(docs: DataFrame, model: LanguageModel, text: str = "text", sure: float = 0.6) -> DataFrame:
     """``docs`` without the rows whose language is unknown or ambiguous."""
     found = predicted_language(F.col(text), model, sure)
-    return docs.withColumn("_found", found).where(f"_found.lang_pred <> '{UNKNOWN}' AND NOT _found.ambiguous").select(*docs.columns)
+    return (docs.select(F.struct("*").alias("row"), found.alias("found"))
+            .where(f"found.lang_pred <> '{UNKNOWN}' AND NOT found.ambiguous").select("row.*"))

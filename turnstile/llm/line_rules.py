@@ -164,9 +164,10 @@ def remove_shared_lines(docs: DataFrame, key: str = "doc_id", host: str = "sourc
 
     judged = judged_rows(docs, key, host, text, max_documents, min_left)
     facts = F.struct(*(c for c in judged.columns if c not in ("ref", "doomed")))
-    found = judged.select(F.col("ref").alias("_ref"), facts.alias("_verdict"), F.col("doomed").alias("_doomed")).dropDuplicates(["_ref"])
+    found = judged.select("ref", facts.alias("verdict"), "doomed").dropDuplicates(["ref"])
     # Only texts that lose lines are sent to Python.
-    changed = cleaned(F.when(F.col("_doomed").isNotNull(), F.col(text).cast("string")), F.col("_doomed"))
-    return (docs.withColumn("_ref", row_ref(key, host, text)).join(found, "_ref", "left")
-            .withColumn(text, F.coalesce(changed, F.col(text).cast("string"))).withColumn(verdict, F.col("_verdict"))
-            .select(*docs.columns, *([] if verdict in docs.columns else [verdict])))
+    whole = F.col(f"row.`{text}`").cast("string")
+    changed = cleaned(F.when(F.col("doomed").isNotNull(), whole), F.col("doomed"))
+    columns = {c: F.col(f"row.`{c}`") for c in docs.columns} | {text: F.coalesce(changed, whole), verdict: F.col("verdict")}
+    return (docs.select(F.struct("*").alias("row"), row_ref(key, host, text).alias("ref")).join(found, "ref", "left")
+            .select(*(value.alias(name) for name, value in columns.items())))

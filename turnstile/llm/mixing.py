@@ -5,6 +5,10 @@ with a fractional part. Pivotal rounding pairs two documents and moves words bet
 fractions, in a random direction that keeps both expectations, until one fraction is 0 or 1. The
 other goes on to the next pair. Small groups are folded side by side, and what each leaves over
 meets in the next level of a tree, so a source ends within a short document of its target.
+
+The longest documents of a source can't be paired like that, as others may lack the words to decide
+them. They are decided first, one after another, each paired with all shorter documents at once: the
+shorter ones take on the difference, and no copy is given or refused that they couldn't make up for. The last few documents of a small source are decided together.
 """
 
 from __future__ import annotations
@@ -20,6 +24,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 MOST = 3.0
 # Documents folded in one group, and documents ranked in one window partition.
 FOLD, RANKED = 64, 4096
+# Documents of each source that are decided before all others, longest first, and the last documents
+# of a source with no others, which are decided together.
+LONGEST, TOGETHER = 64, 4
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -90,6 +97,37 @@ def round_level(items: DataFrame, level: int) -> DataFrame:
             .select("source", "source_docs", "item", (F.col("at") == F.col("n") - 1).alias("open")))
 
 
+def decide_longest(items: Column, target: Column, size: Column) -> Column:
+    """``copies`` of each of ``items``, from long to short, with the ``target`` and ``size`` that are left
+    for all documents after them."""
+    def step(before: Column, item: Column) -> Column:
+        ratio = F.when(before["size"] > 0, before["target"] / before["size"]).otherwise(1.0)
+        wanted = F.floor(ratio) + F.when(item["draw"] < ratio - F.floor(ratio), 1).otherwise(0)
+        size = before["size"] - item["size"]
+
+        def choice(copies: Column) -> Column:
+            target = before["target"] - copies * item["size"]
+            beyond = F.greatest(-target, target - MOST * size, F.lit(0.0))  # words that the others can't make up for
+            return F.struct(F.round(beyond, 3), F.abs(copies - wanted), copies.alias("copies"), target.alias("target"))
+
+        best = F.array_min(F.transform(F.sequence(F.lit(0), F.lit(int(MOST))), choice))
+        done = F.struct(item["row"].alias("row"), best["copies"].cast("double").alias("copies"))
+        return F.struct(best["target"].alias("target"), size.alias("size"), F.concat(before["done"], F.array(done)).alias("done"))
+
+    none = F.array().cast("array<struct<row:bigint,copies:double>>")
+    return F.aggregate(items, F.struct(target.cast("double").alias("target"), size.cast("bigint").alias("size"), none.alias("done")), step)
+
+
+def decide_together(items: Column, target: Column) -> Column:
+    """``copies`` of each of a few ``items``, those that come nearest to ``target`` of all combinations."""
+    choices = int(MOST) + 1
+    copies = lambda code, i: F.pmod(F.floor(code / F.pow(F.lit(choices), i)), F.lit(choices))
+    words = lambda code: F.aggregate(F.transform(items, lambda item, i: item["size"] * copies(code, i)), F.lit(0).cast("bigint"), lambda a, b: a + b)
+    codes = F.sequence(F.lit(0), F.pow(F.lit(choices), F.size(items)).cast("int") - 1)
+    best = F.array_min(F.transform(codes, lambda code: F.struct(F.abs(target - words(code)), code.alias("code"))))["code"]
+    return F.transform(items, lambda item, i: F.struct(item["row"].alias("row"), copies(best, i).cast("double").alias("copies")))
+
+
 def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """How often the mix takes each row of ``docs``.
 
@@ -99,14 +137,27 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
     and texts alone, so reruns agree. Rows without a source form a source of their own, repeated
     rows are drawn one by one, and further columns are ignored.
     """
-    sizes = staged(docs.select(F.col(key).alias("id"), F.col(source).cast("string").alias("source"),
+    sizes = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), F.col(source).cast("string").alias("source"),
                                F.xxhash64(key, text).alias("ref"),
                                F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     targets = staged(source_targets(sizes), "targets")
-    copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
     known = sizes.withColumn("none", F.col("source").isNull()).withColumn("source", F.coalesce("source", F.lit("")))
     named = targets.withColumn("none", F.col("source").isNull()).withColumn("source", F.coalesce("source", F.lit("")))
-    items = (known.join(named, ["source", "none"]).withColumn("copies", copies)
+    by_length = F.struct((-F.col("size")).alias("last"), uniform("ref", F.lit(-1)).alias("draw"), "row", "size")
+    longest = (known.withColumn("item", by_length)
+               .withColumn("rank", F.row_number().over(Window.partitionBy("source", "none").orderBy("item"))).where(F.col("rank") <= LONGEST)
+               .groupBy("source", "none").agg(F.sort_array(F.collect_list("item")).alias("items"))
+               .join(named, ["source", "none"])
+               .withColumn("alone", F.greatest(F.size("items") - F.when(F.col("source_docs") > LONGEST, 0).otherwise(TOGETHER), F.lit(0)))
+               .withColumn("left", decide_longest(F.slice("items", F.lit(1), F.col("alone")), F.col("target"), F.col("source_size")))
+               .withColumn("last", decide_together(F.slice("items", F.col("alone") + 1, F.lit(TOGETHER)), F.col("left.target"))))
+    longest = staged(longest.select("source", "none", "left", F.concat("left.done", "last").alias("done"), F.element_at("items", -1).alias("shortest")), "longest")
+    ratio = F.when(F.col("left.size") > 0, F.least(F.greatest(F.col("left.target") / F.col("left.size"), F.lit(0.0)), F.lit(MOST))).otherwise(1.0)
+    rest = known.join(longest.select("source", "none", "shortest", ratio.alias("ratio")), ["source", "none"])
+    first = longest.select(F.explode("done").alias("done")).select("done.row", "done.copies")
+    both = (known.join(first, "row").select(*known.columns, "copies")
+            .unionByName(rest.where(by_length > F.col("shortest")).select(*known.columns, F.col("ratio").alias("copies"))))
+    items = (both.join(named, ["source", "none"])
              .select(F.struct("source", "none").alias("source"), "source_docs", F.struct(
                  F.lit(0.0).alias("draw"), "id", F.greatest("size", F.lit(1)).cast("double").alias("mass"), F.struct("ref", "size").alias("ref"),
                  (F.col("copies") - F.floor("copies")).alias("part"), F.floor("copies").alias("whole")).alias("item")))
@@ -131,8 +182,8 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
 
 def take_mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """The mix itself: each row of ``docs`` as often as ``mix_sources`` takes it, with its columns."""
-    taken = mix_sources(docs, key, source, text).groupBy("ref").agg(F.sum("copies").cast("int").alias("_copies")).where("_copies > 0")
-    first = Window.partitionBy("_ref").orderBy("_ref")
-    return (docs.withColumn("_ref", F.xxhash64(key, text)).join(taken.withColumnRenamed("ref", "_ref"), "_ref")
-            .withColumn("_rank", F.row_number().over(first)).where("_rank = 1")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns))
+    taken = mix_sources(docs, key, source, text).groupBy("ref").agg(F.sum("copies").cast("int").alias("copies")).where("copies > 0")
+    first = Window.partitionBy("ref").orderBy("ref")
+    return (docs.select(F.struct("*").alias("row"), F.xxhash64(key, text).alias("ref")).join(taken, "ref")
+            .withColumn("rank", F.row_number().over(first)).where("rank = 1")
+            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))

@@ -157,6 +157,8 @@ def compare_candidates(members: DataFrame, words: int, threshold: tuple[int, int
                         if len(sets) > 1:
                             yield links()
                         group, rows, sets = g, [], []
+                    elif row[0] == rows[-1][0]:  # a repeated row, which ``copies`` has counted
+                        continue
                     rows.append(row)
                     sets.append(np.unique(runs[bounds[i]:bounds[i + 1]]))
         if len(sets) > 1:
@@ -208,8 +210,8 @@ def join_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", w
 
     Two texts are linked when the share of common shingles (runs of ``words`` words, A-Z in lower
     case, each counted once) among all of theirs is at least ``threshold``, a fraction.
-    ``n_links`` counts the other rows that a row is linked with. ``component_id`` is the smallest ``key`` that is reachable over links. A text of fewer words is
-    one shingle; a null text or one without words has none and is a component of its own. Rows with
+    ``n_links`` counts the other rows that a row is linked with. ``component_id`` is the smallest
+    ``key`` that is reachable over links. A text of fewer words is one shingle; a null text or one without words has none and is a component of its own. Rows with
     equal texts share a component whatever their keys, a row with a null key never names one, and
     further columns are ignored.
     """
@@ -226,6 +228,6 @@ def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     chosen = (sets.where("root IS NOT NULL").groupBy("root")
               .agg(F.min(F.struct(F.col(key).isNull(), F.col(key), F.col("ref"))).alias("least")).select("least.ref")
               .unionByName(sets.where("root IS NULL").select("ref")))
-    first = Window.partitionBy("_ref").orderBy("_ref")
-    return (docs.withColumn("_ref", row_ref(key, text)).join(chosen.withColumnRenamed("ref", "_ref"), "_ref", "left_semi")
-            .withColumn("_rank", F.row_number().over(first)).where("_rank = 1").select(*docs.columns))
+    first = Window.partitionBy("ref").orderBy("ref")
+    return (docs.select(F.struct("*").alias("row"), row_ref(key, text)).join(chosen, "ref", "left_semi")
+            .withColumn("rank", F.row_number().over(first)).where("rank = 1").select("row.*"))

@@ -129,15 +129,17 @@ class QualityModel:
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-                  max_rows: int = 3000) -> QualityModel:
+                  max_rows: int = 3000, max_passages: int = 200) -> QualityModel:
     """Learns from about ``max_rows`` rows of ``labels`` (``key`` and a 0 or 1 in ``label``), as many
-    of either value as there are, and their texts. Without labelled texts every score is 0.5."""
+    of either value as there are, and their texts. Of a text with more than ``max_passages`` passages
+    as many are learned from, evenly spread. Without labelled texts every score is 0.5."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
             for at, texts in text_blocks(batch.column(1)):
                 rows, bounds = passage_features(texts, hasher)
-                parts = [rows[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
+                spread = lambda a, b: np.linspace(a, b - 1, min(b - a, max_passages)).astype(int)
+                parts = [rows[spread(a, b)].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.array(parts, pa.binary())], ["label", "rows"])
 
     chosen = labelled_sample(labels.select(key, F.col(label).cast("int").alias("label")), "label", key, max_rows)

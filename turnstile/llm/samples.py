@@ -14,5 +14,5 @@ def labelled_sample(labels: DataFrame, label: str, key: str, rows: int) -> DataF
     labels = labels.where(F.col(label).isNotNull())
     counts = labels.groupBy(label).agg(F.count("*").alias("_count")).orderBy(F.desc("_count"), label).limit(rows)
     each = rows / max(1, counts.count())
-    chosen = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) < 1_000_000 * each / F.col("_count")
+    chosen = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 50)) < float(1 << 50) * each / F.col("_count")
     return labels.join(F.broadcast(counts), label).where(chosen).drop("_count").select(*labels.columns)

@@ -118,7 +118,7 @@ def scan_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
 
 def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
     """``docs`` with every credential in ``text`` replaced by ``mask``; other columns stay.
-    Overlapping spans are masked as one."""
+    Overlapping spans are masked as one, and a null text stays null."""
 
     @F.arrow_udf("string")
     def masked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -5,6 +5,9 @@ import datetime as dt
 import json
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from turnstile.operators.triage import COOLDOWN_S, suppress_repeats
 from turnstile.plans import triage
 from turnstile.sources.ledger import read_ledger
@@ -70,6 +73,35 @@ def test_overlapping_runs_equal_one_run(spark, tmp_path):
     assert again.appended == 0 and again.accepted.count() == 0
 
 
+def test_a_key_that_never_rests_is_folded_by_day(spark):
+    rnd = random.Random(9)
+    t, rows = dt.datetime(2026, 6, 1), []
+    for poll_id in range(3000):  # twelve days or more, polled about every six minutes
+        t += dt.timedelta(seconds=rnd.choice([300, 301, 420, 1799]))
+        rows.append(("busy", poll_id, 0, t))
+    df = spark.createDataFrame([*rows, ("busy", 9999, 0, None)], "cache_key string, poll_id long, pos int, poll_ts timestamp")
+    got = {(r["cache_key"], r["poll_id"], r["pos"]) for r in suppress_repeats(df).collect()}
+    assert got == _model(rows)
+
+
+def test_later_calls_add_only_new_incidents(spark, tmp_path, monkeypatch):
+    triage._ensure_checkpoint_dir(spark)
+    polls = _polls(spark, [0, 5, 20, 40, 50, 55, 65, 80, 115, 300, 310, 331, 365]).withColumn("cluster", F.lit(None).cast("string"))
+    analyses = spark.createDataFrame([], "cache_key string, poll_ts timestamp, analysis string")
+    whole = _times(triage.run_triage(polls, analyses, f"{tmp_path}/one/outbox", f"{tmp_path}/one/ledger").accepted)
+    assert whole
+    for upto in (5, 8, 10, 10):
+        triage.hourly_triage(polls.filter(F.col("poll_id") < upto), analyses, f"{tmp_path}/runs")
+    for step in ("record_incidents", "save_ledger", "read_stored"):  # stopped before each write, or while looking for the next
+        with monkeypatch.context() as m:
+            m.setattr(triage, step, lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                triage.hourly_triage(polls, analyses, f"{tmp_path}/runs")
+    for _ in range(2):
+        assert _times(triage.hourly_triage(polls, analyses, f"{tmp_path}/runs")) == whole
+    assert read_outbox(spark, f"{tmp_path}/runs/outbox").count() == 2 * len(whole)
+
+
 def test_triage_without_polls(spark, tmp_path):
     triage._ensure_checkpoint_dir(spark)
     analyses = spark.createDataFrame([], "cache_key string, poll_ts timestamp, analysis string")

@@ -5,14 +5,10 @@ from __future__ import annotations
 
 import re
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import label
-from ..functions.shipping import ship_by_value
-
-ship_by_value(__name__)
 
 # Alert names that never deserve an incident.
 NOISE_ALERTS = ["Watchdog", "InfoInhibitor", "KubeSchedulerDown", "KubeControllerManagerDown",
@@ -24,6 +20,7 @@ ACTIONABLE_SEVERITIES = ["warning", "critical"]
 COOLDOWN_S = 1800
 COOLDOWN_US = COOLDOWN_S * 1_000_000
 LEDGER_TTL_S = 7200
+DAY_US = 86_400_000_000
 
 # Target-group name fragments and the service they belong to, tested in this order.
 TARGET_GROUP_SERVICES = [
@@ -89,48 +86,57 @@ def first_per_poll(alerts: DataFrame) -> DataFrame:
     return (alerts.groupBy("poll_id", "cache_key").agg(best.alias("r")).select("r.*"))
 
 
-def _cooldown_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("poll_ts_us")
-    keep = []
-    last = None
-    for ts in pdf["poll_ts_us"].to_numpy():
-        ok = last is None or ts - last >= COOLDOWN_US
-        keep.append(ok)
-        if ok:
-            last = ts
-    return pdf.loc[keep, ["cache_key", "poll_id", "pos"]]
+def _fold(visits: Column, start: Column) -> Column:
+    """The visits accepted after ``start``, itself accepted, in time order."""
+    last = lambda done: F.element_at(done, -1)["ts"]
+    return F.aggregate(visits, F.array(start), lambda done, v: F.when(
+        v["ts"] >= last(done) + COOLDOWN_US, F.concat(done, F.array(v))).otherwise(done))
 
 
 def suppress_repeats(alerts: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """Alerts accepted under the cooldown: per key, in order of poll time, poll id and
     position, an alert is accepted unless an earlier accepted alert of its key lies less than
-    the cooldown before it. Suppressed alerts do not extend the cooldown.
+    the cooldown before it. Suppressed alerts do not extend the cooldown. An alert without a poll
+    time is not accepted.
 
     ``ledger`` holds the last acceptance (``cache_key, last_ts``) of earlier runs. Alerts before the
     end of that cooldown go first, those that an earlier run has seen among them; the rule
     then starts afresh with what is left.
 
-    The rule is a sequential fold per key, but it restarts exactly wherever a key is quiet for
-    a whole cooldown: an alert whose previous alert of the same key (accepted or not) lies at
-    least that much earlier is always accepted. So each key's distinct poll times are cut
-    into such sessions with a window, and only the first alert of each poll time (no payload) is
-    folded in one pandas batch per session; the accepted rows are joined back."""
+    The rule is sequential, but the days of a key are folded side by side. What a day accepts depends
+    only on its first accepted alert, and that is one of few: one within a cooldown of the day's
+    begin, or the next one after. So each day is folded once for each of these, only the resulting
+    last acceptances are chained from day to day, and each day then knows where it really began."""
     columns = alerts.columns
     if ledger is not None:
         last = ledger.select("cache_key", F.unix_micros("last_ts").alias("_last"))
         alerts = (alerts.join(last, "cache_key", "left")
                         .filter(F.col("_last").isNull() | (F.unix_micros("poll_ts") - F.col("_last") >= COOLDOWN_US))
                         .select(*columns))
-    firsts = (alerts.groupBy("cache_key", F.unix_micros("poll_ts").alias("poll_ts_us"))
-                    .agg(F.min(F.struct("poll_id", "pos")).alias("first")))
-    w = Window.partitionBy("cache_key").orderBy("poll_ts_us")
-    prev = F.lag("poll_ts_us").over(w)
-    start = F.when(prev.isNull() | (F.col("poll_ts_us") - prev >= COOLDOWN_US), F.col("poll_ts_us"))
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sessions = firsts.withColumn("_start", start).select(
-        "cache_key", "poll_ts_us", "first.poll_id", "first.pos", F.max("_start").over(upto).alias("session"))
-    accepted = sessions.groupBy("cache_key", "session").applyInPandas(
-        _cooldown_fold, "cache_key string, poll_id long, pos int")
+    ts = F.unix_micros("poll_ts")
+    visit = F.struct(ts.alias("ts"), F.col("poll_id"), F.col("pos"))
+    days = (alerts.filter("poll_ts IS NOT NULL").groupBy("cache_key", F.floor(ts / DAY_US).alias("day"))
+                  .agg(F.array_sort(F.collect_list(visit)).alias("visits")))
+    early = lambda v: v["ts"] < F.col("day") * DAY_US + COOLDOWN_US
+    begins = F.concat(F.filter("visits", early), F.slice(F.filter("visits", lambda v: ~early(v)), 1, 1))
+    ends = days.select("cache_key", F.struct("day", F.transform(begins, lambda b: F.struct(
+        b.alias("begin"), F.aggregate("visits", b["ts"], lambda last, v: F.when(v["ts"] >= last + COOLDOWN_US, v["ts"]).otherwise(last))
+        .alias("last"))).alias("choices")).alias("day"))
+
+    def next_day(chain: Column, day: Column) -> Column:
+        open_ = F.filter(day["choices"], lambda c: chain["last"].isNull() | (c["begin"]["ts"] >= chain["last"] + COOLDOWN_US))
+        taken = F.get(open_, F.lit(0))
+        begun = F.struct(day["day"].alias("day"), taken["begin"].alias("begin"))
+        return F.when(F.size(open_) == 0, chain).otherwise(F.struct(taken["last"].alias("last"), F.concat(chain["begun"], F.array(begun)).alias("begun")))
+
+    kind = f"struct<ts:bigint,poll_id:{alerts.schema['poll_id'].dataType.simpleString()},pos:{alerts.schema['pos'].dataType.simpleString()}>"
+    nothing = F.struct(F.lit(None).cast("bigint").alias("last"), F.array().cast(f"array<struct<day:bigint,begin:{kind}>>").alias("begun"))
+    begun = (ends.groupBy("cache_key").agg(F.array_sort(F.collect_list("day")).alias("days"))
+                 .select("cache_key", F.explode(F.aggregate("days", nothing, next_day)["begun"]).alias("begun"))
+                 .select("cache_key", "begun.day", "begun.begin"))
+    accepted = (days.join(begun, ["cache_key", "day"])
+                    .select("cache_key", F.explode(_fold(F.col("visits"), F.col("begin"))).alias("visit"))
+                    .select("cache_key", "visit.poll_id", "visit.pos"))
     return alerts.join(accepted, ["cache_key", "poll_id", "pos"], "left_semi").select(*columns)
 
 

@@ -150,25 +150,30 @@ class TriageRun:
     outbox_path: str
     ledger_path: str
     appended: int
+    ledger_version: int
 
 
 def dedupe_polls(p: DataFrame) -> DataFrame:
-    """A poll stored twice (same cluster and poll time) counts once, under its lowest id."""
-    first = p.groupBy("cluster", "poll_ts").agg(F.min("poll_id").alias("poll_id"))
-    return p.join(first, ["cluster", "poll_ts", "poll_id"], "left_semi")
+    """A poll stored twice (same cluster and poll time) counts once, under its lowest id. Polls
+    without a cluster are those of one more cluster."""
+    first = p.groupBy("cluster", "poll_ts").agg(F.min("poll_id").alias("poll_id")).alias("first")
+    same = [F.col(f"poll.{c}").eqNullSafe(F.col(f"first.{c}")) for c in ("cluster", "poll_ts", "poll_id")]
+    return p.alias("poll").join(first, same[0] & same[1] & same[2], "left_semi")
 
 
-def run_triage(p: DataFrame, analyses: DataFrame, outbox_path: str, ledger_path: str) -> TriageRun:
+def run_triage(p: DataFrame, analyses: DataFrame, outbox_path: str, ledger_path: str, version: int | None = None) -> TriageRun:
     """The whole flow: polls to accepted incidents, starting from the ledger that the run before
-    saved; payloads appended to the outbox first, and only then the refreshed ledger saved."""
-    saved, version = read_ledger(p.sparkSession, ledger_path)
+    saved, or from that of ``version``; payloads appended to the outbox first, and only then the
+    refreshed ledger saved."""
+    saved, latest = read_ledger(p.sparkSession, ledger_path, version)
     accepted = accepted_alerts(decode_alerts(dedupe_polls(p)), saved).checkpoint(eager=True)
     inc = incidents(accepted, analyses)
     appended = write_outbox(outbox_rows(inc), outbox_path)
     now_us = p.agg(F.max(F.unix_micros("poll_ts"))).first()[0]
     now = F.timestamp_micros(F.lit(now_us).cast("long"))
-    save_ledger(T.update_ledger(accepted, now, saved), ledger_path, version + 1)
-    return TriageRun(accepted, outbox_path, ledger_path, appended)
+    next_version = max(latest, version or 0) + 1
+    save_ledger(T.update_ledger(accepted, now, saved), ledger_path, next_version)
+    return TriageRun(accepted, outbox_path, ledger_path, appended, next_version)
 
 
 def _ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -197,25 +202,42 @@ def alert_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOUR_US = 3_600_000_000
 OVERLAP_US = 900_000_000
+LOG_SCHEMA = "hour long, version long"
 RUN_SCHEMA = ("run_start timestamp, cache_key string, poll_ts timestamp, alertname string, severity string, "
               "service string, priority string")
 
 
-def hourly_triage(p: DataFrame, analyses: DataFrame, store: str) -> DataFrame:
-    """One triage run for each clock hour with a poll, in time order. Each run also reads the last
-    quarter of an hour before its own, as a scheduled job does so that it misses no late poll.
+def record_incidents(accepted: DataFrame, path: str) -> None:
+    """Append accepted alerts under the clock hour of their poll, without those already recorded."""
+    new = incident_columns(accepted).withColumn("run_start", F.date_trunc("hour", "poll_ts"))
+    known = read_stored(accepted.sparkSession, path, RUN_SCHEMA).select("cache_key", "poll_ts")
+    new.join(known, ["cache_key", "poll_ts"], "left_anti").write.mode("append").parquet(path)
+
 
-    Outbox, ledger and incidents are kept below ``store``, so later calls with newer polls go on
-    where this one ended. Returns the incidents with the start of the run that accepted them."""
+def hourly_triage(p: DataFrame, analyses: DataFrame, store: str) -> DataFrame:
+    """Triage of all polls since the last finished run: the clock hours before the latest one in one
+    run, if there are any, and the latest hour in a run of its own. Each run also reads the last
+    quarter of an hour before its first hour, as a scheduled job does so that it misses no late poll.
+
+    Outbox, incidents, ledger and a log of finished runs are kept below ``store`` and written in this
+    order. A later call with newer polls goes on where this one ended and leaves finished hours alone
+    but for the latest, which may have got more polls; after a stop between two writes the run is
+    repeated from the ledger that it began with, and what it had written is not written again.
+    Returns all incidents with the clock hour that accepted them."""
     spark = p.sparkSession
-    hour = F.floor(F.unix_seconds("poll_ts") / 3600).alias("hour")
-    hours = sorted(r[0] for r in p.filter("poll_ts IS NOT NULL").select(hour).distinct().collect())
-    for start in (h * HOUR_US for h in hours):
-        seen = ((F.col("poll_ts") >= F.timestamp_micros(F.lit(start - OVERLAP_US)))
-                & (F.col("poll_ts") < F.timestamp_micros(F.lit(start + HOUR_US))))
-        run = run_triage(p.filter(seen), analyses.filter(seen), f"{store}/outbox", f"{store}/ledger")
-        (incident_columns(run.accepted).withColumn("run_start", F.timestamp_micros(F.lit(start)))
-         .write.mode("append").parquet(f"{store}/incidents"))
+    log = f"{store}/runs"
+    hour = F.floor(F.unix_micros("poll_ts") / HOUR_US)
+    first, latest = p.agg(F.min(hour), F.max(hour)).first()
+    done, version = read_stored(spark, log, LOG_SCHEMA).agg(F.max("hour"), F.max("version")).first()
+    first = first if done is None or first is None else max(first, done)
+    runs = [] if first is None or first > latest else [(first, latest - 1), (latest, latest)] if first < latest else [(latest, latest)]
+    for start, end in runs:
+        seen = ((F.col("poll_ts") >= F.timestamp_micros(F.lit(start * HOUR_US - OVERLAP_US)))
+                & (F.col("poll_ts") < F.timestamp_micros(F.lit((end + 1) * HOUR_US))))
+        run = run_triage(p.filter(seen), analyses.filter(seen), f"{store}/outbox", f"{store}/ledger", version or 0)
+        record_incidents(run.accepted, f"{store}/incidents")
+        version = run.ledger_version
+        spark.createDataFrame([(end, version)], LOG_SCHEMA).write.mode("append").parquet(log)
     return read_stored(spark, f"{store}/incidents", RUN_SCHEMA)
 
 

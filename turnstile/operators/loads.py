@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,8 +91,8 @@ def assign_ids(new: DataFrame, start_after: int, order: Sequence[Column | str],
 
     The rows are range-partitioned and sorted across the cluster, written to the checkpoint
     folder so partition contents are stable, counted per partition, and numbered as
-    ``start_after + rows in earlier partitions + position in the partition``. Only the
-    per-partition counts reach the driver."""
+    ``start_after + rows in earlier partitions + position in the partition``. The running
+    totals are a table with one row per partition, which is joined."""
     spark = new.sparkSession
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
@@ -101,15 +101,13 @@ def assign_ids(new: DataFrame, start_after: int, order: Sequence[Column | str],
                   .withColumn("_pid", F.spark_partition_id())
                   .withColumn("_mid", F.monotonically_increasing_id()))
     stable = ordered.checkpoint(eager=True)
-    counts = sorted((r["_pid"], r["count"]) for r in stable.groupBy("_pid").count().collect())
-    offsets, run = [], 0
-    for pid, n in counts:
-        offsets += [F.lit(pid), F.lit(run)]
-        run += n
-    offset = F.element_at(F.create_map(*offsets), F.col("_pid")) if offsets else F.lit(0)
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (stable.groupBy("_pid").agg(F.count("*").alias("_rows"))
+                     .select("_pid", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return (stable.withColumn(id_col, (F.lit(start_after) + offset + local + 1).cast("long"))
-                  .drop("_pid", "_mid"))
+    return (stable.join(F.broadcast(offsets), "_pid")
+                  .withColumn(id_col, (F.lit(start_after) + F.col("_offset") + local + 1).cast("long"))
+                  .select(*new.columns, id_col))
 
 
 def apply_defaults(df: DataFrame, schema: T.StructType, defaults: dict) -> DataFrame:

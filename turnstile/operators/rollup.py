@@ -14,7 +14,7 @@ SUM_METRICS = ["NetworkBytesIn", "NumberOfMessagesReceived", "NumberOfMessagesDe
                "AllowedRequests", "BlockedRequests", "CountedRequests", "HTTPCode_Target_5XX_Count",
                "RequestCount", "Requests", "BytesDownloaded"]
 PERIOD_S = 60
-READING_KEY = ["service", "region", "metric", "dimensions", "ts"]
+READING_KEY = ["service", "region", "metric", "dimensions", "ts", "value"]
 
 
 def series_name(service: Column, metric: Column) -> Column:
@@ -42,7 +42,7 @@ def period_rollup(points: DataFrame, period_s: int = PERIOD_S) -> DataFrame:
     rows = (points.filter(F.col("value").isNotNull())
                   .withColumn("window_start", period_start(F.col("ts"), period_s)))
     keys = ["service", "region", "metric", "dimensions", "window_start"]
-    once = rows.repartition(*keys).dropDuplicates([*keys, "ts"])
+    once = rows.repartition(*keys).dropDuplicates([*keys, "ts", "value"])
     stat = F.when(F.col("metric").isin(SUM_METRICS), F.sum("value")).otherwise(F.avg("value"))
     out = once.groupBy(*keys).agg(stat.alias("value"))
     return out.select(series_name(F.col("service"), F.col("metric")).alias("name"),

@@ -10,9 +10,9 @@ the rows is still spread over many tasks:
 
 1. per series and grid-step bucket ``(t_j - step, t_j]``: count, sum, peak, first and last
    sample, and the reset correction between consecutive samples inside the bucket;
-2. per series and instant: the buckets of the window are combined. Only the bucket partials are
-   copied (``w / step`` times), never the raw samples; a window of one step needs no copy, and an
-   as-of value is copied only to the instants at which it is the latest.
+2. per series and instant: the buckets of the window are combined in a frame over the ordered
+   buckets of the series, without copies; an as-of value is copied only to the instants at which it
+   is the latest.
 """
 
 from __future__ import annotations
@@ -97,15 +97,6 @@ def _bucket_index(grid: Grid) -> Column:
     return grid.bucket(F.col("ts"))
 
 
-def _explode_windows(df: DataFrame, grid: Grid, j: str, span: int) -> DataFrame:
-    """Copy each bucket row to the ``span`` grid instants whose window covers it (``k = j ..
-    j + span - 1``), clipped to the grid."""
-    lo = F.greatest(F.col(j), F.lit(0))
-    hi = F.least(F.col(j) + F.lit(span - 1), F.lit(grid.last_index))
-    return (df.filter((F.col(j) <= grid.last_index) & (F.col(j) + span - 1 >= 0))
-              .withColumn("k", F.explode(F.sequence(lo, hi))))
-
-
 def _span(grid: Grid, window_us: int) -> int:
     if window_us % grid.step_us:
         raise ValueError("window must be a multiple of the grid step")
@@ -139,24 +130,24 @@ def instant_values(parsed: DataFrame, grid: Grid, lookback_us: int = 300 * MICRO
 
 def bucket_stats(parsed: DataFrame, grid: Grid, keys: Sequence[str] = SERIES,
                  extra: Sequence[str] = ("labels",)) -> DataFrame:
-    """Per series and step bucket, over usable samples with repeated timestamps counted once:
+    """Per series and step bucket, over usable samples with repeated rows counted once:
     ``n, total, peak, first_ts, first_v, last_ts, last_v, resets`` where ``resets`` sums the
     value before each decrease between consecutive samples of the bucket."""
     keys = list(keys)
     rows = parsed.filter(usable(F.col("value"))).withColumn("j", _bucket_index(grid))
-    w = Window.partitionBy(*keys, "j").orderBy("ts")
+    w = Window.partitionBy(*keys, "j").orderBy("ts", "value")
     rows = (rows.withColumn("prev_ts", F.lag("ts").over(w))
                 .withColumn("prev_v", F.lag("value").over(w))
-                .filter(F.col("prev_ts").isNull() | (F.col("prev_ts") != F.col("ts"))))
+                .filter(F.col("prev_ts").isNull() | (F.col("prev_ts") != F.col("ts")) | (F.col("prev_v") != F.col("value"))))
     return (rows.groupBy(*keys, "j")
                 .agg(*[F.first(c).alias(c) for c in extra],
                      F.count(F.lit(1)).alias("n"),
                      F.sum("value").alias("total"),
                      F.max("value").alias("peak"),
                      F.min("ts").alias("first_ts"),
-                     F.min_by("value", "ts").alias("first_v"),
+                     F.min_by("value", F.struct("ts", "value")).alias("first_v"),
                      F.max("ts").alias("last_ts"),
-                     F.max_by("value", "ts").alias("last_v"),
+                     F.max_by("value", F.struct("ts", "value")).alias("last_v"),
                      F.sum(F.when(F.col("value") < F.col("prev_v"), F.col("prev_v"))
                            .otherwise(F.lit(0.0))).alias("resets")))
 
@@ -165,31 +156,31 @@ def window_stats(stats: DataFrame, grid: Grid, window_us: int, keys: Sequence[st
                  extra: Sequence[str] = ("labels",)) -> DataFrame:
     """Combine bucket partials into trailing windows ``(t - window, t]`` per series and instant.
 
-    Consecutive samples in neighbouring buckets form a pair only when both buckets lie inside
-    the window; that cross-bucket reset is attached to the later bucket. A window of one step is
-    its bucket."""
+    A bucket is followed by one empty row for each instant that has no bucket of its own but whose
+    window still holds it, so each instant is made once, and a window is a frame over the ordered rows
+    of its series. The reset from one bucket to the next is attached to the later one and left out
+    where that is the first of its window. A window of one step is its bucket."""
     keys = list(keys)
     span = _span(grid, window_us)
     if span == 1:
         return (stats.filter(F.col("j").between(0, grid.last_index)).withColumnRenamed("j", "k")
                      .withColumn("eval_ts", grid.instant(F.col("k"))))
-    w = Window.partitionBy(*keys).orderBy("j")
-    stats = (stats.withColumn("pj", F.lag("j").over(w))
-                  .withColumn("cross", F.when(F.col("first_v") < F.lag("last_v").over(w),
-                                              F.lag("last_v").over(w)).otherwise(F.lit(0.0))))
-    rows = _explode_windows(stats, grid, "j", span)
-    cross_in = F.when(F.col("pj") >= F.col("k") - F.lit(span - 1), F.col("cross")).otherwise(0.0)
-    out = (rows.groupBy(*keys, "k")
-               .agg(*[F.first(c).alias(c) for c in extra],
-                    F.sum("n").alias("n"),
-                    F.sum("total").alias("total"),
-                    F.max("peak").alias("peak"),
-                    F.min("first_ts").alias("first_ts"),
-                    F.min_by("first_v", "first_ts").alias("first_v"),
-                    F.max("last_ts").alias("last_ts"),
-                    F.max_by("last_v", "last_ts").alias("last_v"),
-                    (F.sum("resets") + F.sum(cross_in)).alias("resets")))
-    return out.withColumn("eval_ts", grid.instant(F.col("k")))
+    by_bucket = Window.partitionBy(*keys).orderBy("j")
+    before = F.lag("last_v").over(by_bucket)
+    until = F.least(F.coalesce(F.lead("j").over(by_bucket) - 1, F.lit(grid.last_index)), F.col("j") + F.lit(span - 1), F.lit(grid.last_index))
+    rows = (stats.filter((F.col("j") <= grid.last_index) & (F.col("j") + span - 1 >= 0))
+                 .withColumn("cross", F.when(F.col("first_v") < before, before).otherwise(F.lit(0.0)))
+                 .withColumn("until", until).withColumn("k", F.explode(F.sequence("j", "until"))))
+    own = lambda name: F.when(F.col("k") == F.col("j"), F.col(name))
+    frame = Window.partitionBy(*keys).orderBy("k").rangeBetween(-(span - 1), 0)
+    first = lambda name: F.first(own(name), ignorenulls=True).over(frame)
+    last = lambda name: F.last(own(name), ignorenulls=True).over(frame)
+    total = lambda name: F.sum(own(name)).over(frame)
+    out = rows.select(*keys, "k", *extra, total("n").alias("n"), total("total").alias("total"), F.max(own("peak")).over(frame).alias("peak"),
+                      first("first_ts").alias("first_ts"), first("first_v").alias("first_v"),
+                      last("last_ts").alias("last_ts"), last("last_v").alias("last_v"),
+                      (total("resets") + (total("cross") - first("cross"))).alias("resets"))
+    return out.filter("k >= 0").withColumn("eval_ts", grid.instant(F.col("k")))
 
 
 def _seconds(a: Column, b: Column) -> Column:
@@ -236,7 +227,7 @@ def rate(parsed: DataFrame, grid: Grid, window_us: int, keys: Sequence[str] = SE
 def over_time(parsed: DataFrame, grid: Grid, window_us: int, keys: Sequence[str] = SERIES,
               extra: Sequence[str] = ("labels",)) -> DataFrame:
     """Sum, peak and sample count of each series over trailing windows (usable samples,
-    repeated timestamps once): ``total, peak, n``."""
+    repeated rows once): ``total, peak, n``."""
     st = range_stats(parsed, grid, window_us, keys, extra)
     return st.select(*keys, *extra, "k", "eval_ts", "total", "peak", "n")
 

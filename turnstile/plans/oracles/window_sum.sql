@@ -9,8 +9,8 @@ WITH p AS (
                    'aws_wafv2_allowed_requests_sum')
     AND value IS NOT NULL AND NOT isnan(value)
 ), d AS (
-  SELECT metric, CAST(lm AS VARCHAR) AS sk, any_value(lm) AS lm, ts, any_value(value) AS value
-  FROM p GROUP BY metric, sk, ts
+  SELECT metric, CAST(lm AS VARCHAR) AS sk, any_value(lm) AS lm, ts, value
+  FROM p GROUP BY metric, sk, ts, value
 ), g AS (
   SELECT unnest(generate_series(date_trunc('minute', min(ts)), date_trunc('minute', max(ts)),
                                 INTERVAL 1 MINUTE)) AS t

@@ -36,7 +36,7 @@ def sliding_sum_stream(samples: DataFrame, metric: str, by_label: str, window_s:
     every ``t`` on the step grid; repeated rows once. Returns ``<label>, eval_ts, total``."""
     x = _event_time(samples, delay)
     real = x.filter(is_data("ets", (F.col("metric") == metric) & usable(F.col("value"))))
-    once = real.dropDuplicates(["metric", "labels", "ets"])
+    once = real.dropDuplicates(["metric", "labels", "ets", "value"])
     key = F.coalesce(F.try_element_at(F.from_json("labels", "map<string,string>"), F.lit(by_label)), F.lit(""))
     agg = once.groupBy(F.window("ets", f"{window_s} seconds", f"{step_s} seconds"), key.alias("_key")).agg(
         F.sum("value").alias("total"))
@@ -50,7 +50,7 @@ def rate_stream(samples: DataFrame, metric: str, by_label: str, window_s: int =
     ``_key, eval_ts, rate``."""
     x = _event_time(samples, delay)
     real = x.filter(is_data("ets", (F.col("metric") == metric) & usable(F.col("value"))))
-    once = real.dropDuplicates(["metric", "labels", "ets"])
+    once = real.dropDuplicates(["metric", "labels", "ets", "value"])
     lm = canonical_labels(F.col("labels"))
     series = once.select("ets", "ts", "value", F.to_json(lm).alias("skey"),
                          F.coalesce(F.try_element_at(lm, F.lit(by_label)), F.lit("")).alias("_key"))

@@ -193,8 +193,14 @@ def compare_series(left: DataFrame, op: str, right: DataFrame, on: Sequence[str]
     return left.join(r, cond, "left_semi").drop("_on")
 
 
-def summarize(vector: DataFrame, keys: Sequence[str] = ("skey",), value: str = "value") -> DataFrame:
-    """Per series over the whole range: the last non-null value (by instant) and the maximum."""
-    keys = list(keys)
+def summarize(vector: DataFrame, keys: Sequence[str] = ("skey",), value: str = "value", at: str = "k") -> DataFrame:
+    """Per series over the whole range: the ``last`` value that is neither null nor NaN with its instant
+    ``last_at``, and the highest one, ``peak``."""
     present = vector.filter(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
-    return present.groupBy(*keys).agg(F.max_by(value, "k").alias("last"), F.max(value).alias("peak"))
+    return present.groupBy(*keys).agg(F.max_by(value, at).alias("last"), F.max(at).alias("last_at"), F.max(value).alias("peak"))
+
+
+def merge_summaries(one: DataFrame, other: DataFrame, keys: Sequence[str], last: str = "last", peak: str = "peak") -> DataFrame:
+    """Summary of two ranges from the summaries of each, with the same columns."""
+    return one.unionByName(other).groupBy(*keys).agg(
+        F.max_by(last, "last_at").alias(last), F.max("last_at").alias("last_at"), F.max(peak).alias(peak))

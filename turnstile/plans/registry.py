@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import capacity, ingest, metrics, openings, reports, rules, sales, streams, ticketing, triage
+from . import capacity, ingest, load_tests, metrics, openings, reports, rules, sales, streams, ticketing, triage
 
 JOBS = {
     "active_sales": capacity.active_sales,
@@ -13,6 +13,7 @@ JOBS = {
     "archived_samples": ingest.archived_samples,
     "dashboard_summary": reports.dashboard_summary,
     "oom_crash_loops": metrics.oom_crash_loops,
+    "load_test_report": load_tests.load_test_report,
     "game_demand": capacity.game_demand,
     "demand_forecast": capacity.demand_forecast,
     "expand_sections": ticketing.expand_sections,

@@ -87,11 +87,14 @@ def forecast_at_instants(ev, schedule: DataFrame, games: DataFrame, stadiums: Da
 
 
 QUEUE_METRIC = "aws_sqs_approximate_number_of_messages_visible_average"
+CPU_GAUGES = ("kube_deployment_status_replicas_available", "kube_pod_container_resource_requests")
+CPU_USED = "container_cpu_usage_seconds_total"
 
 
 def capacity_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per service and minute, the replicas the scaling policy chooses from its signals."""
-    ev = _evaluator(spark, data_dir)
+    """Per service and minute, the replicas the scaling policy chooses from its signals, all of which
+    are cut from one stored pass over the samples."""
+    ev = replace(_evaluator(spark, data_dir), instant_set=(QUEUE_METRIC, *CPU_GAUGES), range_set=(CPU_USED,)).materialize()
     fc = forecast_at_instants(ev, table(spark, data_dir, "ticket_open_schedule"),
                               table(spark, data_dir, "games"), table(spark, data_dir, "stadiums"))
     queue = panel(ev, [Measure("visible", QUEUE_METRIC)], {})

@@ -343,11 +343,8 @@ def render(template: str) -> Column:
 
 def alert_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary and description text of every firing alert, rendered from its rule's template."""
-    ev = shared_evaluator(spark, data_dir)
-    out = None
-    for r in RULES:
-        s = (rule_states(ev, r).filter(F.col("state") == "firing")
-             .select(F.lit(r.alertname).alias("alertname"), "labels", "eval_ts", "value",
-                     render(r.summary).alias("summary"), render(r.description).alias("description")))
-        out = s if out is None else out.unionByName(s)
-    return out
+    def text(template: str) -> Column:
+        return F.coalesce(*(F.when(F.col("alertname") == r.alertname, render(getattr(r, template))) for r in RULES))
+
+    return firing(shared_evaluator(spark, data_dir)).select(
+        "alertname", "labels", "eval_ts", "value", text("summary").alias("summary"), text("description").alias("description"))

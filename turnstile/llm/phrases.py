@@ -12,6 +12,7 @@ its suffixes in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ WORDS = 3
 # Characters that end a piece of text; no phrase reaches over one.
 BREAKS = b".,;:!?\n\v\f\r"
 # Bytes of text counted at once, and bytes whose suffixes meet in one task.
-STRETCH = SHARE = 8 << 20
+STRETCH = SHARE = 4 << 20
 # Partitions of up to this many suffixes are sorted at once.
 SMALL = 4096
 COUNTED = "lang string, depth int, w1 long, w2 long, w3 long, n long, word string"
@@ -84,9 +85,9 @@ def suffixes(docs: DataFrame, shares: int) -> DataFrame:
             for code, lang in enumerate(langs.dictionary.to_pylist()):
                 own = batch.column(1).filter(pa.array(langs.indices.to_numpy() == code))
                 for _, texts in text_blocks(own, STRETCH):
-                    rows = [{"lang": lang, **row} for row in stretch_suffixes(hasher, texts, shares)]
-                    for low in range(0, len(rows), 1000):
-                        yield pa.RecordBatch.from_pylist(rows[low:low + 1000], schema)
+                    rows = ({"lang": lang, **row} for row in stretch_suffixes(hasher, texts, shares))
+                    while some := list(islice(rows, 50)):
+                        yield pa.RecordBatch.from_pylist(some, schema)
 
     longs = pa.list_(pa.int64())
     schema = pa.schema([("lang", pa.string()), ("share", pa.int64()), ("depth", pa.int32()), ("w1", longs), ("w2", longs), ("w3", longs),

@@ -7,10 +7,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import inventory as inv
 from ..operators import loads, quality
 from ..session import scratch_path
+from ..sources.buckets import BucketedTable
 from ..sources.stored import read_stored
 from ..sources.tables import TICKETING, schema_report
 from .common import table
@@ -290,13 +292,29 @@ GAME_UPDATE_COLUMNS = ["home_team_name", "away_team_name", "stadium_id", "game_s
                        "ticket_open_time", "status"]
 
 
+GAME_BUCKETS = 64
+
+
+def game_store(spark: SparkSession, path: str, schema: T.StructType) -> BucketedTable:
+    """The games table at ``path``, kept in buckets by game."""
+    return BucketedTable(spark, path, schema, ["game_id"], F.pmod(F.xxhash64("game_id"), F.lit(GAME_BUCKETS)))
+
+
+def merge_into_games(store: BucketedTable, batch: DataFrame) -> set[int]:
+    """Merge a batch of game records into the stored games by ``game_id`` (listed columns
+    overwritten, NULLs included; ``created_at`` kept). Only the buckets that hold a game of the batch
+    are read and written; their numbers are returned. A batch holding a key twice is rejected."""
+    return store.merge(batch, lambda stored, rows: loads.upsert(stored, rows, ["game_id"], GAME_UPDATE_COLUMNS,
+                                                                keep_cols=["created_at"]))
+
+
 def merge_games(games: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of game records into the games table by ``game_id`` (listed columns
-    overwritten, NULLs included; ``created_at`` kept) and write the result as a new snapshot.
-    A batch holding a key twice is rejected."""
-    merged = loads.upsert(games, batch.select(*games.columns), ["game_id"], GAME_UPDATE_COLUMNS,
-                          keep_cols=["created_at"])
-    return write_snapshot(merged, "games")
+    """``games`` stored in buckets and then brought up to date with ``batch``."""
+    spark = games.sparkSession
+    store = game_store(spark, scratch_path(spark, "games"), games.schema)
+    store.merge(games, lambda _, rows: rows)
+    merge_into_games(store, batch)
+    return store.read()
 
 
 def renumber_orders(existing: DataFrame, new: DataFrame, floor: int = 0) -> DataFrame:

@@ -10,15 +10,17 @@ replayed after a restart overwrites its own output instead of repeating it.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..grid import MINUTE, Grid
 from ..operators.panels import Evaluator
+from ..sources.stored import read_stored
 from .common import HEARTBEAT
 
 HOUR_US = 60 * MINUTE
+PROGRESS_SCHEMA = "max_all long, max_real long, low long, closed long"
 LOOKBACK_US = 15 * MINUTE  # longest window of any rule (10 min) plus margin
 
 
@@ -51,24 +53,27 @@ class TransitionSink:
         self.delay_us, self.evaluate, self.hold_max_us = delay_us, evaluate, hold_max_us
 
     def _previous(self, spark: SparkSession, batch_id: int):
-        try:
-            prog = spark.read.parquet(self.progress).filter(F.col("batch_id") < batch_id)
-        except AnalysisException:
-            return None
-        return prog.orderBy(F.col("batch_id").desc()).limit(1).collect()
+        """Progress after the batch before this one. Its folder is named, so older ones are not listed."""
+        return read_stored(spark, f"{self.progress}/batch_id={batch_id - 1}", PROGRESS_SCHEMA).first()
+
+    def _samples(self, spark: SparkSession, schema: StructType, since: int, until: int) -> DataFrame:
+        """Samples of ``(since, until]``. Only the folders of these hours are listed and read; older ones
+        are not needed again and can be cleared away at any time."""
+        hours = ",".join(str(h) for h in range(since // HOUR_US, until // HOUR_US + 1))
+        rows = read_stored(spark, f"{self.history}/hour={{{hours}}}", schema, basePath=self.history)
+        return rows.select(*schema.fieldNames()).filter(
+            (F.col("ts") > F.timestamp_micros(F.lit(since))) & (F.col("ts") <= F.timestamp_micros(F.lit(until))))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         data = batch.filter(~F.col(HEARTBEAT)).drop(HEARTBEAT)
         data.withColumn("batch_id", F.lit(batch_id)) \
             .withColumn("hour", F.floor(F.unix_micros("ts") / HOUR_US)).write.mode("overwrite") \
-            .partitionBy("batch_id", "hour").parquet(self.history)
+            .option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch_id").parquet(self.history)
         seen = batch.agg(F.max(F.unix_micros("ts")).alias("all"),
                          F.max(F.when(~F.col(HEARTBEAT), F.unix_micros("ts"))).alias("real"),
                          F.min(F.when(~F.col(HEARTBEAT), F.unix_micros("ts"))).alias("low")).first()
-        prev = self._previous(spark, batch_id)
-        p = prev[0] if prev else None
+        p = self._previous(spark, batch_id)
 
         def known(*xs):
             return [x for x in xs if x is not None]
@@ -87,16 +92,12 @@ class TransitionSink:
             first_new = (low // MINUTE * MINUTE) if prev_closed is None else prev_closed + MINUTE
             start = max(low // MINUTE * MINUTE, first_new - self.hold_max_us - MINUTE)
             grid = Grid(start, closed, MINUTE)
-            since = start - LOOKBACK_US
-            hist = spark.read.parquet(self.history).filter(
-                F.col("hour").between(since // HOUR_US, closed // HOUR_US)
-                & (F.col("ts") > F.timestamp_micros(F.lit(since))) & (F.col("ts") <= F.timestamp_micros(F.lit(closed))))
-            states = self.evaluate(Evaluator(hist.drop("batch_id", "hour"), grid))
+            hist = self._samples(spark, data.schema, start - LOOKBACK_US, closed)
+            states = self.evaluate(Evaluator(hist, grid))
             tr = transitions(states, grid.last_index)
             new = tr.filter(F.col("k") >= (first_new - start) // MINUTE)
             new.select("alertname", "labels", grid.instant(F.col("k")).alias("eval_ts"), "state") \
                .withColumn("batch_id", F.lit(batch_id)) \
-               .write.mode("overwrite").partitionBy("batch_id").parquet(self.out)
-        spark.createDataFrame([(batch_id, max_all, max_real, low, closed)],
-                              "batch_id long, max_all long, max_real long, low long, closed long") \
-            .write.mode("overwrite").partitionBy("batch_id").parquet(self.progress)
+               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.out)
+        spark.createDataFrame([(max_all, max_real, low, closed)], PROGRESS_SCHEMA) \
+            .write.mode("overwrite").parquet(f"{self.progress}/batch_id={batch_id}")

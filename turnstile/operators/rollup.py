@@ -50,6 +50,24 @@ def period_rollup(points: DataFrame, period_s: int = PERIOD_S) -> DataFrame:
                       "window_start", "value")
 
 
+def published_rollup(points: DataFrame, period_s: int = PERIOD_S, delay_s: int = 300) -> DataFrame:
+    """The statistics of ``period_rollup`` as they stood when published, ``delay_s`` after the end of their
+    period, and as all readings give them: ``service, region, metric, dimensions, window_start, published,
+    corrected, late_readings``. ``published`` is null where every reading came later. A repeated reading
+    counts once, when it first came."""
+    keys = ["service", "region", "metric", "dimensions", "window_start"]
+    rows = points.filter(F.col("value").isNotNull()).withColumn("window_start", period_start(F.col("ts"), period_s))
+    once = rows.repartition(*keys).groupBy(*keys, "ts", "value").agg(F.min("received_at").alias("received_at"))
+    due = F.unix_micros("window_start") + (period_s + delay_s) * 1_000_000
+    late = F.coalesce(F.unix_micros("received_at") > due, F.lit(False))
+
+    def stat(value: Column) -> Column:
+        return F.when(F.col("metric").isin(SUM_METRICS), F.sum(value)).otherwise(F.avg(value))
+
+    return once.groupBy(*keys).agg(stat(F.when(~late, F.col("value"))).alias("published"), stat(F.col("value")).alias("corrected"),
+                                   F.count(F.when(late, 1)).alias("late_readings"))
+
+
 def hourly_summary(parsed: DataFrame) -> DataFrame:
     """One row per series and UTC clock hour with count, extremes, mean and last value of its usable
     samples, repeated rows counted once, and the growth of counters.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from . import capacity, ingest, load_tests, metrics, openings, reports, rules, sales, streams, ticketing, triage
+from . import (capacity, incidents, ingest, load_tests, metrics, openings, reports, rules, sales, seats, streams, ticketing,
+               triage)
 
 JOBS = {
     "active_sales": capacity.active_sales,
@@ -14,6 +15,11 @@ JOBS = {
     "dashboard_summary": reports.dashboard_summary,
     "oom_crash_loops": metrics.oom_crash_loops,
     "load_test_report": load_tests.load_test_report,
+    "section_sales_rollup": sales.section_sales_rollup,
+    "stale_seat_locks": seats.stale_seat_locks,
+    "merge_duplicate_seats": seats.merge_duplicate_seats,
+    "late_corrections": ingest.late_corrections,
+    "incident_register": incidents.incident_register,
     "game_demand": capacity.game_demand,
     "demand_forecast": capacity.demand_forecast,
     "expand_sections": ticketing.expand_sections,

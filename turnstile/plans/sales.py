@@ -18,14 +18,19 @@ def or_zero(name: str, kind: str = "bigint") -> Column:
     return F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(name)
 
 
+def seats_on_offer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every seat of every game once, with the status and price of its latest row as ``last``."""
+    return table(spark, data_dir, "game_seats").groupBy("game_id", "seat_id").agg(
+        F.max_by(F.struct("status", "price"), F.struct("updated_at", "game_seat_id")).alias("last"))
+
+
 def season_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seats sold, seat revenue, orders and order revenue of every game.
 
     Seats and orders are summed apart before they meet, so neither multiplies the other. A seat
     listed twice for a game counts with its latest row; canceled and refunded orders don't count.
     """
-    listed = table(spark, data_dir, "game_seats").groupBy("game_id", "seat_id").agg(
-        F.max_by(F.struct("status", "price"), F.struct("updated_at", "game_seat_id")).alias("last"))
+    listed = seats_on_offer(spark, data_dir)
     sold = F.col("last.status") == "SOLD"
     seats = listed.groupBy("game_id").agg(F.count("*").alias("seats"), F.count(F.when(sold, 1)).alias("sold_seats"),
                                           F.sum(F.when(sold, F.col("last.price"))).alias("seat_revenue"))
@@ -37,6 +42,25 @@ def season_sales(spark: SparkSession, data_dir: str) -> DataFrame:
                     or_zero("orders"), or_zero("order_revenue")))
 
 
+def section_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seats on offer, seats sold and revenue by venue, section and month, with subtotals.
+
+    The seats are first summed to one row per venue, section and month, and the subtotals are taken from
+    those few rows. A null venue, section or month is a group like any other."""
+    games = table(spark, data_dir, "games").select("game_id", "stadium_id", F.trunc("game_start_time", "month").alias("month"))
+    sections = table(spark, data_dir, "seats").select("seat_id", "section_id")
+    sold = F.col("last.status") == "SOLD"
+    groups = (seats_on_offer(spark, data_dir).join(games, "game_id").join(sections, "seat_id", "left")
+              .groupBy("stadium_id", "section_id", "month")
+              .agg(F.count("*").alias("n"), F.count(F.when(sold, 1)).alias("n_sold"), F.sum(F.when(sold, F.col("last.price"))).alias("paid")))
+    totals = groups.rollup("stadium_id", "section_id", "month").agg(
+        F.grouping_id().alias("folded"), F.sum("n").alias("seats"), F.sum("n_sold").alias("sold_seats"), F.sum("paid").alias("revenue"))
+    # One bit for each column that a row sums over, the month's being the lowest.
+    level = F.when(F.col("folded") == 0, "month").when(F.col("folded") == 1, "section").when(F.col("folded") == 3, "stadium").otherwise("total")
+    return totals.select(level.alias("level"), "stadium_id", "section_id", "month", "seats", "sold_seats",
+                         or_zero("revenue", "decimal(22,2)"))
+
+
 def customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each customer, whose accounts share an email address but for case and outer
     spaces, with all their orders; orders without an account form one more row."""

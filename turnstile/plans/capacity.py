@@ -127,3 +127,26 @@ def forecast_vs_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
     out = cur.filter(F.col("current").isNotNull()).join(fc, ["service", "k"], "left")
     return out.select("service", "eval_ts", F.col("forecast").cast("long").alias("forecast"), "current",
                       (F.col("forecast") - F.col("current")).alias("gap"))
+
+
+def scaling_summary(plan: DataFrame, current: DataFrame, bounds: dict[str, tuple[int, int]] = cap.POLICY_BOUNDS) -> DataFrame:
+    """One row per service over the instants where ``plan`` has a desired count and ``current`` (``service,
+    eval_ts, current``) a reported one: replica-minutes that were missing and that stood idle, minutes above
+    the upper limit, and the highest need with the signal that first asked for it."""
+    policy = cap.policy_frame(plan.sparkSession, bounds)
+    rows = (plan.filter("desired IS NOT NULL").join(current.filter("current IS NOT NULL"), ["service", "eval_ts"])
+                .join(F.broadcast(policy), "service"))
+    desired, reported = F.col("desired"), F.col("current")
+    earliest = F.struct("desired", -F.unix_micros("eval_ts"))
+    return rows.groupBy("service").agg(
+        F.count("*").alias("minutes"), F.sum(F.greatest(desired - reported, F.lit(0.0))).alias("missing"),
+        F.sum(F.greatest(reported - F.greatest(desired, "lo"), F.lit(0.0))).alias("idle"),
+        F.count(F.when(F.col("shortfall") > 0, 1)).alias("capped_minutes"), F.max("desired").alias("peak_desired"),
+        F.max_by("signal", earliest).alias("peak_signal"))
+
+
+def scaling_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and idle capacity of each service against the plan of the scaling policy."""
+    current = panel(_evaluator(spark, data_dir), [Measure("current", "kube_horizontalpodautoscaler_status_current_replicas")],
+                    {"service": autoscaler_service})
+    return scaling_summary(capacity_plan(spark, data_dir), current)

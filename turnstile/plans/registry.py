@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from . import (capacity, incidents, ingest, load_tests, metrics, openings, reports, rules, sales, seats, streams, ticketing,
-               triage)
+from . import (capacity, incidents, ingest, load_tests, metrics, openings, reports, rules, sales, seats, sizing, streams,
+               ticketing, triage)
 
 JOBS = {
     "active_sales": capacity.active_sales,
@@ -15,6 +15,8 @@ JOBS = {
     "dashboard_summary": reports.dashboard_summary,
     "oom_crash_loops": metrics.oom_crash_loops,
     "load_test_report": load_tests.load_test_report,
+    "scaling_review": capacity.scaling_review,
+    "request_sizing": sizing.request_sizing,
     "section_sales_rollup": sales.section_sales_rollup,
     "stale_seat_locks": seats.stale_seat_locks,
     "merge_duplicate_seats": seats.merge_duplicate_seats,

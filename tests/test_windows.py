@@ -59,3 +59,26 @@ def test_different_values_at_one_time_all_count(spark):
     readings = spark.createDataFrame([(*reading, 1.0), (*reading, 3.0), (*reading, 3.0)],
                                      "service string, region string, metric string, dimensions string, ts timestamp, value double")
     assert [r["value"] for r in rollup.period_rollup(readings).collect()] == [2.0]
+
+
+def gathering_steps(plan):
+    """The steps of a plan that hold many rows at once."""
+    children = plan.children()
+    for i in range(children.size()):
+        yield from gathering_steps(children.apply(i))
+    if plan.nodeName() in ("Window", "Aggregate", "Sort", "RepartitionByExpression"):
+        yield plan
+
+
+@pytest.mark.parametrize("view", [
+    lambda df, grid: series.instant_values(series.parse_samples(df), grid),
+    lambda df, grid: series.increase(series.parse_samples(df), grid, 300 * MICROS),
+], ids=["instant", "increase"])
+def test_no_label_maps_are_gathered(spark, tmp_path, view):
+    spark.createDataFrame(random_samples(1), SAMPLE).write.parquet(f"{tmp_path}/samples")
+    out = view(spark.read.parquet(f"{tmp_path}/samples"), Grid(START_US, START_US + 3600 * MICROS))
+    steps = list(gathering_steps(out._jdf.queryExecution().optimizedPlan()))
+    assert steps and "labels" in out.columns
+    for step in steps:
+        rows = step.children().apply(0).output()
+        assert "map" not in [rows.apply(i).dataType().typeName() for i in range(rows.size())], step.nodeName()

@@ -73,7 +73,8 @@ def gathering_steps(plan):
 @pytest.mark.parametrize("view", [
     lambda df, grid: series.instant_values(series.parse_samples(df), grid),
     lambda df, grid: series.increase(series.parse_samples(df), grid, 300 * MICROS),
-], ids=["instant", "increase"])
+    lambda df, grid: series.window_peaks(series.bucket_stats(series.parse_samples(df), grid), grid, {"peak": 300 * MICROS}),
+], ids=["instant", "increase", "peaks"])
 def test_no_label_maps_are_gathered(spark, tmp_path, view):
     spark.createDataFrame(random_samples(1), SAMPLE).write.parquet(f"{tmp_path}/samples")
     out = view(spark.read.parquet(f"{tmp_path}/samples"), Grid(START_US, START_US + 3600 * MICROS))
@@ -82,3 +83,13 @@ def test_no_label_maps_are_gathered(spark, tmp_path, view):
     for step in steps:
         rows = step.children().apply(0).output()
         assert "map" not in [rows.apply(i).dataType().typeName() for i in range(rows.size())], step.nodeName()
+
+
+def test_peaks_of_two_windows(spark):
+    at = lambda minute: START + dt.timedelta(minutes=minute)
+    df = spark.createDataFrame([("flag", "{}", at(m), v) for m, v in ((0, 3.0), (2, 1.0), (7, 2.0), (7, float("nan")))], SAMPLE)
+    grid = Grid(START_US, START_US + 12 * 60 * MICROS)
+    out = series.window_peaks(series.bucket_stats(series.parse_samples(df), grid), grid, {"short": 180 * MICROS, "long": 300 * MICROS})
+    assert {r.k: (r.short, r.long) for r in out.collect()} == {
+        0: (3, 3), 1: (3, 3), 2: (3, 3), 3: (1, 3), 4: (1, 3), 5: (None, 1), 6: (None, 1),
+        7: (2, 2), 8: (2, 2), 9: (2, 2), 10: (None, 2), 11: (None, 2)}

@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from turnstile.grid import MICROS, Grid
 from turnstile.operators import rollup, series
@@ -74,7 +75,8 @@ def gathering_steps(plan):
     lambda df, grid: series.instant_values(series.parse_samples(df), grid),
     lambda df, grid: series.increase(series.parse_samples(df), grid, 300 * MICROS),
     lambda df, grid: series.window_peaks(series.bucket_stats(series.parse_samples(df), grid), grid, {"peak": 300 * MICROS}),
-], ids=["instant", "increase", "peaks"])
+    lambda df, grid: series.series_catalog(df),
+], ids=["instant", "increase", "peaks", "catalog"])
 def test_no_label_maps_are_gathered(spark, tmp_path, view):
     spark.createDataFrame(random_samples(1), SAMPLE).write.parquet(f"{tmp_path}/samples")
     out = view(spark.read.parquet(f"{tmp_path}/samples"), Grid(START_US, START_US + 3600 * MICROS))
@@ -93,3 +95,12 @@ def test_peaks_of_two_windows(spark):
     assert {r.k: (r.short, r.long) for r in out.collect()} == {
         0: (3, 3), 1: (3, 3), 2: (3, 3), 3: (1, 3), 4: (1, 3), 5: (None, 1), 6: (None, 1),
         7: (2, 2), 8: (2, 2), 9: (2, 2), 10: (None, 2), 11: (None, 2)}
+
+
+def test_catalog_joins_label_texts_of_one_series(spark):
+    at = lambda second: START + dt.timedelta(seconds=second)
+    rows = [("up", '{"a":"1","b":"2"}', at(0), 5.0), ("up", '{"b":"2","a":"1","c":""}', at(0), 5.0),
+            ("up", '{"b":"2","a":"1"}', at(9), 4.0), ("up", '{"a":"1","b":"2"}', at(12), None), ("up", "{}", at(3), float("nan"))]
+    got = {tuple(r.labels.items()): r[1:] for r in series.series_catalog(spark.createDataFrame(rows, SAMPLE)).select(
+        "labels", "n_samples", F.unix_seconds("last_ts") - int(START.timestamp()), "last_value", "max_value").collect()}
+    assert got == {(("a", "1"), ("b", "2")): (3, 12, 4.0, 5.0), (): (1, 3, None, None)}

@@ -8,8 +8,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from turnstile.grid import MICROS, Grid
+from turnstile.grid import MICROS, Grid, grid_of
 from turnstile.operators import rollup, series
+from turnstile.operators.panels import Evaluator
+from turnstile.plans import reports
 
 START = dt.datetime(2026, 5, 27, tzinfo=dt.timezone.utc)
 START_US = int(START.timestamp()) * MICROS
@@ -87,6 +89,19 @@ def test_no_label_maps_are_gathered(spark, tmp_path, view):
         assert "map" not in [rows.apply(i).dataType().typeName() for i in range(rows.size())], step.nodeName()
 
 
+@pytest.mark.parametrize("view", [
+    lambda df, grid: series.latest_values(series.parse_samples(df), grid),
+    lambda df, grid: series.bucket_stats(series.parse_samples(df), grid),
+    lambda df, grid: series.range_stats(series.parse_samples(df), grid, 300 * MICROS),
+    lambda df, grid: reports.top_blocked.view(Evaluator(df.withColumn("metric", F.lit("aws_wafv2_blocked_requests_sum")), grid)),
+], ids=["latest", "buckets", "windows", "top"])
+def test_number_of_tasks_follows_the_table(spark, view):
+    df = spark.createDataFrame(random_samples(1), SAMPLE)
+    assert grid_of(df).samples == df.count()
+    grid = Grid(START_US, START_US + 600 * MICROS, samples=19 * series.TASK_SAMPLES + 1)
+    assert view(df, grid).rdd.getNumPartitions() == 20
+
+
 def test_peaks_of_two_windows(spark):
     at = lambda minute: START + dt.timedelta(minutes=minute)
     df = spark.createDataFrame([("flag", "{}", at(m), v) for m, v in ((0, 3.0), (2, 1.0), (7, 2.0), (7, float("nan")))], SAMPLE)

@@ -73,7 +73,7 @@ def update_load_test(history: DataFrame, store: str) -> DataFrame:
     saved = stored.filter(F.col("upto") == upto).drop("upto")
     grid = grid_of(history)
     if upto is not None:
-        grid = Grid(max(grid.start_us, upto + grid.step_us), grid.end_us)
+        grid = Grid(max(grid.start_us, upto + grid.step_us), grid.end_us, samples=grid.samples)
         history = history.filter(F.col("ts") > F.timestamp_micros(F.lit(grid.start_us - LONGEST_WINDOW_S * MICROS)))
     if grid.count:
         ev = Evaluator(history, grid, instant_set=INSTANT, range_set=WINDOWED).materialize()

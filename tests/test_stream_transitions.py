@@ -5,8 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from turnstile.grid import MICROS
+from turnstile.operators.series import TASK_SAMPLES
 from turnstile.plans.rules import RULES_BY_NAME, all_states
-from turnstile.streaming.alerts import TransitionSink, transitions
+from turnstile.streaming.alerts import TransitionSink, in_order, transitions
 from turnstile.streaming.common import HEARTBEAT
 
 from .metric_rows import START, evaluator_of
@@ -35,3 +36,11 @@ def test_batches_equal_one_evaluation(spark, tmp_path):
     whole = transitions(all_states(ev, rules), ev.grid.last_index).withColumn("eval_ts", ev.grid.instant(F.col("k")))
     assert got == sorted((r["eval_ts"], r["state"]) for r in whole.collect())
     assert [s for _, s in got].count("firing") == 2 and len(got) == 7
+
+
+def test_history_is_written_in_short_stretches_of_time(spark):
+    rows = [("up", '{"pod":"%d"}' % (i % 7), START + dt.timedelta(seconds=i * 37 % 600), 1.0) for i in range(600)]
+    df = spark.createDataFrame(rows, "metric string, labels string, ts timestamp, value double").coalesce(1)
+    parts = [[r["ts"] for r in part] for part in in_order(df, 6 * TASK_SAMPLES).rdd.glom().collect()]
+    assert len(parts) == 6 and sum(map(len, parts)) == 600 and max(map(len, parts)) < 200
+    assert all(max(a) <= min(b) for a, b in zip(parts, parts[1:], strict=False))

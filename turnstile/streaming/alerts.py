@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from ..grid import MINUTE, Grid
 from ..operators.panels import Evaluator
+from ..operators.series import TASK_SAMPLES, deal_out
 from ..sources.stored import read_stored
 from .common import HEARTBEAT
 
@@ -45,6 +46,11 @@ def transitions(states: DataFrame, last_index: int) -> DataFrame:
     return pend.unionByName(fire).unionByName(res)
 
 
+def in_order(samples: DataFrame, n: int) -> DataFrame:
+    """The ``n`` samples in partitions of bounded size, each a stretch of time."""
+    return samples.repartitionByRange(max(1, -(-n // TASK_SAMPLES)), "ts", F.xxhash64("metric", "labels"))
+
+
 class TransitionSink:
     """``foreachBatch`` sink that turns batches of samples into rule transitions."""
 
@@ -67,12 +73,13 @@ class TransitionSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         data = batch.filter(~F.col(HEARTBEAT)).drop(HEARTBEAT)
-        data.withColumn("batch_id", F.lit(batch_id)) \
-            .withColumn("hour", F.floor(F.unix_micros("ts") / HOUR_US)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch_id").parquet(self.history)
         seen = batch.agg(F.max(F.unix_micros("ts")).alias("all"),
                          F.max(F.when(~F.col(HEARTBEAT), F.unix_micros("ts"))).alias("real"),
-                         F.min(F.when(~F.col(HEARTBEAT), F.unix_micros("ts"))).alias("low")).first()
+                         F.min(F.when(~F.col(HEARTBEAT), F.unix_micros("ts"))).alias("low"), F.count(F.lit(1)).alias("n")).first()
+        # Each task sorts what it writes by hour, so it gets a short stretch of time and not a whole file.
+        in_order(data, seen["n"]).withColumn("batch_id", F.lit(batch_id)) \
+            .withColumn("hour", F.floor(F.unix_micros("ts") / HOUR_US)).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch_id").parquet(self.history)
         p = self._previous(spark, batch_id)
 
         def known(*xs):
@@ -91,9 +98,9 @@ class TransitionSink:
         if closed is not None and low is not None and (prev_closed is None or closed > prev_closed):
             first_new = (low // MINUTE * MINUTE) if prev_closed is None else prev_closed + MINUTE
             start = max(low // MINUTE * MINUTE, first_new - self.hold_max_us - MINUTE)
-            grid = Grid(start, closed, MINUTE)
             hist = self._samples(spark, data.schema, start - LOOKBACK_US, closed)
-            states = self.evaluate(Evaluator(hist, grid))
+            grid = Grid(start, closed, MINUTE, hist.count())
+            states = deal_out(self.evaluate(Evaluator(hist, grid)), grid.samples, "alertname", "skey")
             tr = transitions(states, grid.last_index)
             new = tr.filter(F.col("k") >= (first_new - start) // MINUTE)
             new.select("alertname", "labels", grid.instant(F.col("k")).alias("eval_ts"), "state") \

@@ -53,6 +53,29 @@ def test_windows_equal_brute_force(spark, minutes):
     assert len(stats) == len(got) and got == want
 
 
+@pytest.mark.parametrize("view", [
+    lambda df, grid: series.instant_values(series.parse_samples(df), grid),
+    lambda df, grid: series.range_stats(series.parse_samples(df), grid, 300 * MICROS).drop("total"),
+    lambda df, grid: series.window_peaks(series.bucket_stats(series.parse_samples(df), grid), grid, {"a": 120 * MICROS, "b": 600 * MICROS}),
+], ids=["instant", "windows", "peaks"])
+def test_long_histories_are_computed_in_stretches(spark, monkeypatch, view):
+    df, grid = spark.createDataFrame(random_samples(7), SAMPLE), Grid(START_US, START_US + 80 * 60 * MICROS)
+    plain = lambda out: sorted(map(repr, out.drop("labels", "slice").collect()))
+    whole = view(df, grid)
+    want, tasks = plain(whole), whole.filter("skey LIKE '%a%'").select(F.spark_partition_id()).distinct().count()
+    monkeypatch.setattr(series, "STRETCH", 7)
+    parts = view(df, grid)
+    assert want and plain(parts) == want
+    assert tasks == 1 < parts.filter("skey LIKE '%a%'").select(F.spark_partition_id()).distinct().count()
+
+
+def test_series_of_a_metric_go_to_more_tasks_in_larger_tables(spark):
+    df = spark.createDataFrame([("up", json.dumps({"pod": str(pod)}), START, 1.0) for pod in range(400)], SAMPLE)
+    grid = Grid(START_US, START_US, samples=256 * series.TASK_SAMPLES)
+    out = series.latest_values(series.parse_samples(df), grid)
+    assert out.select(F.spark_partition_id()).distinct().count() > series.SLICES
+
+
 def test_different_values_at_one_time_all_count(spark):
     sample = ("aws_wafv2_blocked_requests_sum", "{}", START)
     parsed = series.parse_samples(spark.createDataFrame([(*sample, 1.0), (*sample, 3.0), (*sample, 3.0)], SAMPLE))

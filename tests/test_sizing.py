@@ -1,6 +1,10 @@
 """Requests against use, and capacity against the plan, on values made up for the test."""
 
 import datetime as dt
+import math
+import random
+
+from pyspark.sql import functions as F
 
 from turnstile.plans import capacity, sizing
 
@@ -15,6 +19,19 @@ def test_percentile_is_a_value_that_occurred(spark):
     assert got == {"web": (2, 41.0, 38.0, 40.0, 100 * 38.0 / 41.0), "single": (1, None, 3.0, 3.0, None), "free": (1, 0.0, 1.0, 1.0, None)}
 
 
+def test_percentile_of_many_uses_is_exact_and_sorts_few(spark):
+    rng = random.Random(5)
+    uses = {"web": [rng.gauss(5, 3) for _ in range(30_000)], "steady": [2.0] * 5000, "full": [float("inf")] * 60 + [1.0] * 940,
+            "odd": [float("nan")] * 60 + [1.0] * 940}
+    rows = [("n", f"{name}-7f-a", "cpu", use, 4.0) for name, own in uses.items() for use in own]
+    pods = spark.createDataFrame(rows, "namespace string, pod string, resource string, use double, request double").repartition(6)
+    got = {r.workload: r.p95_use for r in sizing.compare_requests(pods).collect()}
+    assert math.isnan(got.pop("odd"))
+    assert got == {"web": sorted(uses["web"])[28_499], "steady": 2.0, "full": float("inf")}
+    named = pods.withColumn("workload", sizing.workload(F.col("pod")))
+    assert sizing.counts_near_p95(named).count() < 200
+
+
 def test_requests_from_samples(spark):
     pod = {"namespace": "n", "pod": "web-7f-a"}
     ev = evaluator_of(

@@ -96,6 +96,12 @@ def gathering_steps(plan):
         yield plan
 
 
+def reads_directly(step):
+    """Whether the rows of a step come from the table with no other such step between."""
+    children = step.children()
+    return not any(list(gathering_steps(children.apply(i))) for i in range(children.size()))
+
+
 @pytest.mark.parametrize("view", [
     lambda df, grid: series.instant_values(series.parse_samples(df), grid),
     lambda df, grid: series.increase(series.parse_samples(df), grid, 300 * MICROS),
@@ -125,6 +131,15 @@ def test_number_of_tasks_follows_the_table(spark, view):
     assert view(df, grid).rdd.getNumPartitions() == 20
 
 
+@pytest.mark.parametrize("view", [reports.cpu_utilization.view], ids=["cpu_utilization"])
+def test_tasks_that_read_samples_do_not_hold_them(spark, tmp_path, view):
+    spark.createDataFrame(random_samples(1), SAMPLE).write.parquet(f"{tmp_path}/samples")
+    dealt = lambda tasks: {step.numPartitions() for step in gathering_steps(view(Evaluator(
+        spark.read.parquet(f"{tmp_path}/samples"), Grid(START_US, START_US + 600 * MICROS, samples=tasks * series.TASK_SAMPLES),
+    ))._jdf.queryExecution().optimizedPlan()) if step.nodeName() == "RepartitionByExpression" and reads_directly(step)}
+    assert [dealt(tasks) for tasks in (150, 1000, 5000)] == [{150}, {200}, {500}]
+
+
 def test_peaks_of_two_windows(spark):
     at = lambda minute: START + dt.timedelta(minutes=minute)
     df = spark.createDataFrame([("flag", "{}", at(m), v) for m, v in ((0, 3.0), (2, 1.0), (7, 2.0), (7, float("nan")))], SAMPLE)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from turnstile.grid import MICROS, Grid, grid_of
 from turnstile.operators import rollup, series
 from turnstile.operators.panels import Evaluator
-from turnstile.plans import reports
+from turnstile.plans import capacity, reports
 
 START = dt.datetime(2026, 5, 27, tzinfo=dt.timezone.utc)
 START_US = int(START.timestamp()) * MICROS
@@ -131,7 +131,8 @@ def test_number_of_tasks_follows_the_table(spark, view):
     assert view(df, grid).rdd.getNumPartitions() == 20
 
 
-@pytest.mark.parametrize("view", [reports.cpu_utilization.view], ids=["cpu_utilization"])
+@pytest.mark.parametrize("view", [reports.cpu_utilization.view, capacity.cpu_signal],
+                         ids=["cpu_utilization", "cpu_replicas"])
 def test_tasks_that_read_samples_do_not_hold_them(spark, tmp_path, view):
     spark.createDataFrame(random_samples(1), SAMPLE).write.parquet(f"{tmp_path}/samples")
     dealt = lambda tasks: {step.numPartitions() for step in gathering_steps(view(Evaluator(

@@ -131,8 +131,8 @@ def test_number_of_tasks_follows_the_table(spark, view):
     assert view(df, grid).rdd.getNumPartitions() == 20
 
 
-@pytest.mark.parametrize("view", [reports.cpu_utilization.view, capacity.cpu_signal],
-                         ids=["cpu_utilization", "cpu_replicas"])
+@pytest.mark.parametrize("view", [reports.cpu_utilization.view, capacity.cpu_signal, reports.service_cpu_utilization.view],
+                         ids=["cpu_utilization", "cpu_replicas", "service_cpu_utilization"])
 def test_tasks_that_read_samples_do_not_hold_them(spark, tmp_path, view):
     spark.createDataFrame(random_samples(1), SAMPLE).write.parquet(f"{tmp_path}/samples")
     dealt = lambda tasks: {step.numPartitions() for step in gathering_steps(view(Evaluator(

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from turnstile.operators.panels import Measure
 from turnstile.plans.reports import PANELS
 
 from .metric_rows import END, evaluator_of, flat, growing
@@ -99,3 +100,19 @@ def test_panel_values(spark, name):
     assert len(got) == len(want)
     for row, expected in zip(got, want, strict=True):
         assert row == tuple(pytest.approx(x) if isinstance(x, (int, float)) else x for x in expected)
+
+
+@pytest.mark.parametrize("name, passes", [("http_error_pct", 1), ("database_health", 1), ("firewall_totals", 1),
+                                          ("booking_flow", 2), ("pod_usage", 2)])
+def test_measures_of_one_kind_and_window_share_a_pass(spark, name, passes):
+    plan = PANELS[name].view(evaluator_of(spark, flat("up", 1)))._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().size() == passes
+
+
+def test_stored_stages_stand_in_only_for_metrics_without_series(spark):
+    ev = evaluator_of(spark, flat("up", 1), growing("requests_total", 1))
+    ev.instant_set, ev.known = ("up",), frozenset(["up", "requests_total"])
+    ev.materialize()
+    last = lambda metric: [r.value for r in ev.vector(Measure("v", metric), []).filter(F.col("eval_ts") == F.lit(END)).collect()]
+    assert (last("up"), last("requests_total"), last("gone")) == ([1.0], [10_900.0], [])
+    assert "shared-instant" in "".join(ev.vector(Measure("v", "gone"), []).inputFiles())

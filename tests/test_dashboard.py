@@ -34,3 +34,17 @@ def test_refresh_holds_every_panel(spark, sf0001):
     again = again.withColumn("series", F.to_json("series"))
     mine = mine.withColumn("series", F.to_json("series"))
     assert mine.exceptAll(again).count() == 0 and again.exceptAll(mine).count() == 0
+
+
+def test_refresh_plans_each_panel_alone(spark, sf0001, monkeypatch):
+    written, points = [], reports.panel_points
+    root = scratch_path(spark, "dashboard-test")
+
+    def seen(name, df):
+        written.append(spark.read.parquet(root).select("panel").distinct().count() if written else 0)
+        return points(name, df)
+
+    monkeypatch.setattr(reports, "panel_points", seen)
+    names = ("live_threads", "heap_usage", "ready_pods")
+    table, _ = reports.refresh_dashboards(spark, sf0001, root, {n: reports.PANELS[n] for n in names})
+    assert written == [0, 1, 2] and {r["panel"] for r in table.select("panel").distinct().collect()} == set(names)

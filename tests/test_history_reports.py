@@ -11,7 +11,8 @@ from turnstile.grid import MINUTE, Grid
 from turnstile.operators.rollup import hourly_summary
 from turnstile.operators.series import parse_samples
 from turnstile.operators.vectors import hold_states
-from turnstile.plans.openings import PEAKS, opening_report
+from turnstile.plans import reports
+from turnstile.plans.openings import PEAKS, opening_report, platform_peaks
 from turnstile.plans.rules import episodes
 
 T0 = dt.datetime(2026, 5, 27)
@@ -81,3 +82,10 @@ def test_opening_report_covers_the_window_of_each_opening(spark):
                                     "eval_ts timestamp, " + ", ".join(f"{c} double" for c in PEAKS))
     got = {r["open_at"]: tuple(r)[1:] for r in opening_report(schedule, orders, minutes).collect()}
     assert got == {seoul(60): (2, 2, 5.0, None, None, None, -2.0), seoul(900): (1, 0, None, None, None, None, None)}
+
+
+def test_platform_peaks_read_the_span_of_the_samples_once(spark, sf0001, monkeypatch):
+    read, sample_grid = [], reports.sample_grid
+    monkeypatch.setattr(reports, "sample_grid", lambda *a: read.append(a) or sample_grid(*a))
+    assert platform_peaks(spark, sf0001).columns == ["eval_ts", *PEAKS]
+    assert len(read) == 1

Share one evaluator between the panels of sale_opening_report

Symptom: sale_opening_report read the samples eleven times.
Evidence: over 0.95 million samples it read 10,498,565 rows and had 38 exchanges. Each of its five panels first looked up the time span of the samples for itself.
Fix: the panels share one evaluator, so the span is read once and panels over the same metric share its pass.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 961 -> 907 s, shuffle 0.63 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 4.23 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 102 -> 101 MB; at 6 GB of input CPU 2961 -> 2382 s, shuffle 3.61 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 35.84 -> 25.42 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 1064 -> 996 s, shuffle 0.63 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 4.23 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import label, safe_div
 from ..operators import capacity as cap
-from ..operators.panels import Measure, by_labels, panel
+from ..operators.panels import Evaluator, Measure, by_labels, panel
 from .common import table
 from .reports import evaluator, service_cpu
 
@@ -117,9 +117,10 @@ def autoscaler_service(labels: Column) -> Column:
     return F.concat(core, F.lit("-service"))
 
 
-def forecast_vs_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand forecast against the replicas each service's autoscalers report, per minute."""
-    ev = replace(_evaluator(spark, data_dir), skip_unusable=True)
+def forecast_vs_replicas(spark: SparkSession, data_dir: str, ev: Evaluator | None = None) -> DataFrame:
+    """Demand forecast against the replicas each service's autoscalers report, per minute. ``ev`` is an
+    evaluator over the samples of the folder, where the caller has one."""
+    ev = replace(ev or _evaluator(spark, data_dir), skip_unusable=True, _cache={})
     fc = forecast_at_instants(ev, table(spark, data_dir, "ticket_open_schedule"),
                               table(spark, data_dir, "games"), table(spark, data_dir, "stadiums"))
     cur = panel(ev, [Measure("current", "kube_horizontalpodautoscaler_status_current_replicas")],

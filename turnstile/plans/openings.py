@@ -18,14 +18,15 @@ PEAKS = ["peak_rps", "peak_error_pct", "peak_p95", "peak_waiting", "peak_gap"]
 
 def platform_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, errors, latency, waiting users and missing replicas at each minute: ``eval_ts`` and the
-    columns of ``PEAKS``."""
-    application = reports.request_rate(spark, data_dir).filter("family = 'application'")
+    columns of ``PEAKS``. All share one evaluator, so panels over one metric share its pass over the samples."""
+    ev = reports.evaluator(spark, data_dir)
+    application = reports.request_rate.view(ev).filter("family = 'application'")
     parts = [
         application.groupBy("eval_ts").agg(F.sum("rps").alias("peak_rps")),
-        reports.http_error_pct(spark, data_dir).select("eval_ts", F.col("pct_5xx").alias("peak_error_pct")),
-        reports.latency_quantiles(spark, data_dir).select("eval_ts", F.col("server_p95").alias("peak_p95")),
-        reports.waiting_users(spark, data_dir).select("eval_ts", F.col("max_users").alias("peak_waiting")),
-        capacity.forecast_vs_replicas(spark, data_dir).select("eval_ts", F.col("gap").alias("peak_gap")),
+        reports.http_error_pct.view(ev).select("eval_ts", F.col("pct_5xx").alias("peak_error_pct")),
+        reports.latency_quantiles.view(ev).select("eval_ts", F.col("server_p95").alias("peak_p95")),
+        reports.waiting_users.view(ev).select("eval_ts", F.col("max_users").alias("peak_waiting")),
+        capacity.forecast_vs_replicas(spark, data_dir, ev).select("eval_ts", F.col("gap").alias("peak_gap")),
     ]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return rows.groupBy("eval_ts").agg(*[F.max(F.col(c).cast("double")).alias(c) for c in PEAKS])

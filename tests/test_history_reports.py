@@ -56,6 +56,27 @@ def test_hourly_summary_matches_a_sequential_model(spark):
         assert r["growth"] == (hour["growth"] if r["metric"] == "requests_total" else None)
 
 
+def test_hourly_summary_gathers_no_texts(spark):
+    df = spark.createDataFrame([("up", "{}", at(0), 1.0)], "metric string, labels string, ts timestamp, value double")
+    nodes, windows = [hourly_summary(parse_samples(df))._jdf.queryExecution().optimizedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Window":
+            windows += 1
+            assert "string" not in [node.output().apply(i).dataType().typeName() for i in range(node.output().size())]
+    assert windows == 2
+
+
+def test_hourly_summary_keeps_series_without_name_or_labels(spark):
+    rows = [(None, '{"a":"1"}', at(0), 1.0), (None, None, at(0), 2.0), ("x_total", None, at(0), 3.0), ("x_total", None, at(61), 5.0),
+            ("x_total", "{}", at(1), 4.0), ("", "{}", at(1), 6.0)]
+    df = spark.createDataFrame(rows, "metric string, labels string, ts timestamp, value double")
+    got = [(r["metric"], r["labels"], r["last_value"], r["growth"]) for r in hourly_summary(parse_samples(df)).collect()]
+    assert sorted(got, key=lambda r: r[2]) == [(None, {"a": "1"}, 1.0, None), (None, None, 2.0, None), ("x_total", None, 3.0, 0.0),
+                                               ("x_total", {}, 4.0, 0.0), ("x_total", None, 5.0, 2.0), ("", {}, 6.0, None)]
+
+
 def test_episodes_keep_stretches_that_fire(spark):
     grid = Grid(int(T0.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000,
                 int(T0.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000 + 20 * MINUTE)

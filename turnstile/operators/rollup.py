@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import LABEL_MAP, snake_case, usable
-from .series import is_counter
+from .series import is_counter, name_digest
 
 # Cloud metrics reported as period sums; every other metric is a period average.
 SUM_METRICS = ["NetworkBytesIn", "NumberOfMessagesReceived", "NumberOfMessagesDeleted",
@@ -68,28 +68,33 @@ def published_rollup(points: DataFrame, period_s: int = PERIOD_S, delay_s: int =
                                    F.count(F.when(late, 1)).alias("late_readings"))
 
 
-def hourly_summary(parsed: DataFrame) -> DataFrame:
+def hourly_summary(parsed: DataFrame, named: DataFrame | None = None) -> DataFrame:
     """One row per series and UTC clock hour with count, extremes, mean and last value of its usable
     samples, repeated rows counted once, and the growth of counters.
 
     ``growth`` adds up the steps from each sample to the next, a counter that fell having started
     again from zero. Steps inside an hour need only the rows of that hour; the step into an hour is
-    taken afterwards between the hourly rows, so a series is never sorted as a whole."""
+    taken afterwards between the hourly rows, so a series is never sorted as a whole.
+
+    Samples are gathered under a digest of their series, and only the hourly rows get its metric and labels.
+    These come from ``named``: parsed samples with at least one row for each series, ``parsed`` itself by default."""
+    series = name_digest(F.col("metric"), F.col("skey")).alias("id")
+    names = (parsed if named is None else named).select(series, "metric", "skey").distinct()
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600)
-    rows = parsed.filter(usable(F.col("value"))).select("metric", "skey", hour.alias("hour_start"), "ts", "value")
-    in_hour = Window.partitionBy("metric", "skey", "hour_start").orderBy("ts", "value")
+    rows = parsed.filter(usable(F.col("value"))).select(series, hour.alias("hour_start"), "ts", "value")
+    in_hour = Window.partitionBy("id", "hour_start").orderBy("ts", "value")
     before = F.lag(F.struct("ts", "value")).over(in_hour)
     steps = (rows.withColumn("before", before)
                  .filter(F.col("before").isNull() | (F.col("before") != F.struct("ts", "value")))
                  .withColumn("step", counter_step(F.col("before.value"), F.col("value"))))
-    hours = steps.groupBy("metric", "skey", "hour_start").agg(
+    hours = steps.groupBy("id", "hour_start").agg(
         F.count("*").alias("n_samples"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
         F.avg("value").alias("mean_value"), F.min_by("value", F.struct("ts", "value")).alias("first_value"),
         F.max_by("value", F.struct("ts", "value")).alias("last_value"), F.sum("step").alias("inner"))
-    earlier = F.lag("last_value").over(Window.partitionBy("metric", "skey").orderBy("hour_start"))
-    growth = F.col("inner") + counter_step(earlier, F.col("first_value"))
-    return hours.select("metric", F.from_json("skey", LABEL_MAP).alias("labels"), "hour_start", "n_samples", "min_value",
-                        "max_value", "mean_value", "last_value", F.when(is_counter(F.col("metric")), growth).alias("growth"))
+    earlier = F.lag("last_value").over(Window.partitionBy("id").orderBy("hour_start"))
+    grown = hours.withColumn("growth", F.col("inner") + counter_step(earlier, F.col("first_value")))
+    return grown.join(names, "id").select("metric", F.from_json("skey", LABEL_MAP).alias("labels"), "hour_start", "n_samples", "min_value",
+                        "max_value", "mean_value", "last_value", F.when(is_counter(F.col("metric")), F.col("growth")).alias("growth"))
 
 
 def counter_step(before: Column, value: Column) -> Column:
